@@ -55,7 +55,16 @@ def task_quantities(volume_rows: DataFrame, week_weights: DataFrame, task_rates:
     the task's catalog name and basis, the farm's rate values and
     ``allocated``, ``month_weight`` and ``quantity``.
     """
-    weekly = weekly_totals(volume_rows, by)
+    return weekly_task_quantities(weekly_totals(volume_rows, by), week_weights, task_rates,
+                                  tasks, by)
+
+
+def weekly_task_quantities(weekly: DataFrame, week_weights: DataFrame, task_rates: DataFrame,
+                           tasks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`task_quantities` from volume already summed per farm, concept and week.
+
+    ``weekly`` has the columns of :func:`faena.operators.allocation.weekly_totals`.
+    """
     farm_tasks = farm_concepts(weekly, by).join(checked_broadcast(tasks), "concept")
     rows = with_each(farm_tasks, calendar_months(week_weights), "month")
 
@@ -107,8 +116,16 @@ def labour_costs(volume_rows: DataFrame, week_weights: DataFrame, task_rates: Da
 
     With ``detail`` the rate values and intermediate amounts are kept.
     """
+    return weekly_labour_costs(weekly_totals(volume_rows, by), week_weights, task_rates,
+                               pay_uplift, task_catalog, by, task_ids, detail)
+
+
+def weekly_labour_costs(weekly: DataFrame, week_weights: DataFrame, task_rates: DataFrame,
+                        pay_uplift: DataFrame, task_catalog: DataFrame, by: Sequence[str] = (),
+                        task_ids: Iterable[int] | None = None, detail: bool = False) -> DataFrame:
+    """:func:`labour_costs` from volume already summed per farm, concept and week."""
     tasks = select_tasks(task_catalog, task_ids=task_ids)
-    priced = price(task_quantities(volume_rows, week_weights, task_rates, tasks, by), pay_uplift)
+    priced = price(weekly_task_quantities(weekly, week_weights, task_rates, tasks, by), pay_uplift)
     priced = priced.withColumnRenamed("catalog_task_name", "task_name")
     if detail:
         return priced

@@ -1,0 +1,38 @@
+"""Per-batch increments: the exactly-once building block of the streaming jobs.
+
+Each micro-batch is reduced to partial sums and written under
+``<increments>/snapshot_on=<d>/batch_id=<n>`` with dynamic partition
+overwrite.  If a batch is replayed after a failure it rewrites the same
+partitions with the same rows, so nothing is counted twice; a batch that
+never committed left no partition behind.  Results are then recomputed for
+the snapshots the batch touched only, from all increments of those
+snapshots, and written over their partitions of the result table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from faena.plans.outputs import read_partitions, write_partitions
+
+
+def write_increment(partial: DataFrame, path: str, batch_id: int) -> None:
+    """Store one batch's partial sums (idempotent for a replayed ``batch_id``)."""
+    write_partitions(partial.withColumn("batch_id", F.lit(int(batch_id))), path,
+                     partition_by=("snapshot_on", "batch_id"))
+
+
+def touched_snapshots(partial: DataFrame) -> list[dt.date]:
+    """Snapshots present in a batch: a short list of planning dates."""
+    return sorted(r["snapshot_on"] for r in partial.select("snapshot_on").distinct().collect()
+                  if r["snapshot_on"] is not None)
+
+
+def read_increments(spark: SparkSession, path: str, schema: str,
+                    snapshots: list[dt.date]) -> DataFrame:
+    """All stored increments of the given snapshots (partition-pruned)."""
+    return (read_partitions(spark, path, schema + ", snapshot_on date, batch_id bigint")
+            .where(F.col("snapshot_on").isin(snapshots)))
