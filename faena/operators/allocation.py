@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from faena.functions import month_of, parse_week
 from faena.operators.cleaning import calendar_months, calendar_weights
-from faena.operators.dims import checked_broadcast, with_each, with_each_by
+from faena.operators.dims import with_each, with_each_by
 
 KEYS = ["farm_name", "concept"]
 
@@ -59,7 +59,7 @@ def calendar_allocation(volume_rows: DataFrame, week_weights: DataFrame,
     an empty sum is 0.  Weights are not normalised.
     """
     weekly = weekly_totals(volume_rows, by)
-    calendar = checked_broadcast(calendar_weights(week_weights))
+    calendar = calendar_weights(week_weights)
     sums = allocated_sums(weekly, calendar, by)
     grid = with_each(farm_concepts(weekly, by), calendar_months(week_weights), "month")
     return (grid.join(sums, [*by, *KEYS, "month"], "left")

@@ -54,10 +54,9 @@ def month_weight_totals(week_weights: DataFrame) -> DataFrame:
 
 def calendar_clean(week_weights: DataFrame) -> DataFrame:
     """Long calendar ``(week, month, weight, months_in_calendar)`` without zero cells."""
-    months = calendar_months(week_weights).agg(F.count("*").alias("months_in_calendar"))
-    return (calendar_weights(week_weights)
-            .join(F.broadcast(months), how="cross")
-            .select("week", "month", "weight", "months_in_calendar"))
+    months = calendar_months(week_weights).agg(F.count("*")).scalar()
+    return calendar_weights(week_weights).select(
+        "week", "month", "weight", months.alias("months_in_calendar"))
 
 
 # ---------------------------------------------------------------- rates

@@ -29,7 +29,7 @@ from faena.operators.allocation import allocated_sums, farm_concepts, weekly_tot
 from faena.operators.cleaning import (
     calendar_months, calendar_weights, month_weight_totals, rates_clean, uplift_rates_clean,
 )
-from faena.operators.dims import checked_broadcast, with_each
+from faena.operators.dims import with_each
 
 COST_COLUMNS = ["farm_name", "task_id", "month", "task_name",
                 "quantity", "base", "uplift", "benefits", "total"]
@@ -65,12 +65,12 @@ def weekly_task_quantities(weekly: DataFrame, week_weights: DataFrame, task_rate
 
     ``weekly`` has the columns of :func:`faena.operators.allocation.weekly_totals`.
     """
-    farm_tasks = farm_concepts(weekly, by).join(checked_broadcast(tasks), "concept")
+    farm_tasks = farm_concepts(weekly, by).join(tasks, "concept")
     rows = with_each(farm_tasks, calendar_months(week_weights), "month")
 
-    calendar = checked_broadcast(calendar_weights(week_weights))
+    calendar = calendar_weights(week_weights)
     sums = allocated_sums(weekly, calendar, by)
-    month_weights = checked_broadcast(month_weight_totals(week_weights))
+    month_weights = month_weight_totals(week_weights)
     rates = (rates_clean(task_rates).withColumn("rate_found", ~F.col("conflicting"))
              .drop("conflicting", "rows", "task_name"))
 
@@ -96,7 +96,6 @@ def price(quantities: DataFrame, pay_uplift: DataFrame) -> DataFrame:
     """
     rates = uplift_rates_clean(pay_uplift).select(
         F.col("uplift_group").alias("_group"), F.col("month").alias("_month"), "uplift_rate")
-    rates = checked_broadcast(rates)
     joined = quantities.join(
         rates,
         F.col("uplift_group").eqNullSafe(F.col("_group")) & (F.col("month") == F.col("_month")),

@@ -1,11 +1,19 @@
-"""Small bounded dimensions: size-checked broadcasts and complete grids.
+"""Small bounded dimensions and complete grids.
 
 Reports need every farm for every month, or every type for every farm and
 week.  Those axes (calendar months, a snapshot's weeks, product types) are
 bounded by the planning horizon or the product range, not by the volume of
-facts.  They are gathered into one array per row, the bound is checked
-inside the plan, and the array is exploded next to the rows that need it,
-so no fact rows are paired with each other.
+facts.  Each axis is gathered into one sorted array by a scalar subquery,
+its bound is checked inside the plan, and the array is exploded next to
+the rows that need it, so no join pairs rows and no fact rows are paired
+with each other.
+
+Joins to lookup tables (calendar, rates, catalog) carry no broadcast hint.
+Spark broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks that
+decision against the measured size at run time, and a larger side falls
+back to a sort-merge join.  That keeps every broadcast behind a size check
+without launching a counting job per lookup.
 """
 
 from __future__ import annotations
@@ -16,18 +24,6 @@ from pyspark.sql import functions as F
 # Upper bound on a dimension gathered into one array (months of a horizon,
 # weeks of a snapshot, product types).
 MAX_AXIS_VALUES = 100_000
-# Row bound under which a dimension table is broadcast to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def _bounded(values: Column, what: str, max_values: int) -> Column:
@@ -47,12 +43,15 @@ def axis_by(values: DataFrame, keys: list[str], name: str,
         _bounded(F.sort_array(F.collect_set(name)), name, max_values).alias(f"_{name}s"))
 
 
+def axis_array(values: DataFrame, name: str, max_values: int = MAX_AXIS_VALUES) -> Column:
+    """Scalar subquery: the sorted distinct values of column ``name`` as one array."""
+    return axis(values, name, max_values).scalar()
+
+
 def with_each(df: DataFrame, values: DataFrame, name: str,
               max_values: int = MAX_AXIS_VALUES) -> DataFrame:
     """Every row of ``df`` once for each distinct value of ``values.name``."""
-    one_row = F.broadcast(axis(values, name, max_values))
-    return (df.join(one_row, how="cross")
-            .select(*df.columns, F.explode(f"_{name}s").alias(name)))
+    return df.select(*df.columns, F.explode(axis_array(values, name, max_values)).alias(name))
 
 
 def with_each_by(df: DataFrame, values: DataFrame, keys: list[str], name: str,
