@@ -18,9 +18,13 @@ without launching a counting job per lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faena.session import ensure_checkpoint_dir
+
 # Upper bound on a dimension gathered into one array (months of a horizon,
 # weeks of a snapshot, product types).
 MAX_AXIS_VALUES = 100_000
@@ -60,3 +64,28 @@ def with_each_by(df: DataFrame, values: DataFrame, keys: list[str], name: str,
     per_key = axis_by(values, keys, name, max_values)
     return (df.join(per_key, keys, "inner")
             .select(*df.columns, F.explode(f"_{name}s").alias(name)))
+
+
+def ordinal(df: DataFrame, order: Sequence[str], name: str = "rank") -> DataFrame:
+    """``df`` with a 1-based ``name`` numbering its rows in the order of ``order``.
+
+    The order columns must identify a row (ties are numbered arbitrarily).
+    A window ordered over the whole table would run in a single task, so
+    the rows are range-partitioned on the order instead, numbered inside
+    each range, and shifted by the row count of all earlier ranges; only one
+    count per range ever meets in one place.  The ranged rows are
+    checkpointed to the shared checkpoint folder so that the numbering and
+    the counts read the same partitions.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cols = list(order)
+    ranged = (df.repartitionByRange(*cols)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint())
+    numbered = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*cols)))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").agg(F.count("*").alias("_n"))
+               .select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    return (numbered.join(offsets, "_range")
+            .select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name)))

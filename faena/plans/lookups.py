@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faena.functions import parse_month, strict_decimal
 from faena.operators import cleaning, validation
+from faena.operators.dims import ordinal
 from faena.plans.outputs import read_partitions, write_table
 from faena.session import job_dir
 from faena.sources import PlanInputs, resolve_snapshot, snapshot_rows
@@ -61,11 +62,11 @@ def farm_name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report order of the roster farms: rank by roster position.
 
-    The roster is a dimension table, so one ordered window over it is cheap.
+    The roster grows with the number of farms, so the rank is computed by
+    range, not by one window over the whole roster.
     """
     r = PlanInputs(spark, tables_dir).farm_roster
-    return r.select("farm_name", "position",
-                    F.row_number().over(Window.orderBy("position")).cast("bigint").alias("rank"))
+    return ordinal(r.select("farm_name", "position"), ["position"])
 
 
 def snapshot_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
