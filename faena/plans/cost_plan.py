@@ -19,10 +19,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faena.functions import parse_week
+from faena.functions import month_label, parse_week
 from faena.operators import allocation, costing, validation
+from faena.operators.cleaning import calendar_months
+from faena.operators.dims import MAX_AXIS_VALUES
 from faena.operators.costing import COST_COLUMNS, COST_KEYS
 from faena.plans.outputs import read_partitions, with_snapshot, write_partitions
+from faena.sources.wide import pivot_periods
 from faena.session import job_dir
 from faena.sources import PlanInputs, resolve_snapshot, snapshot_rows
 
@@ -250,3 +253,30 @@ def cost_gap_report(spark: SparkSession, tables_dir: str, snapshot=None) -> Data
         F.col("tariff").isNull().alias("no_tariff"),
         (F.col("uplift_rate").isNull() | ~F.col("rate_found")).alias("no_uplift"),
         F.col("benefit_rate").isNull().alias("no_benefit_rate"))
+
+
+COST_MEASURES = ("quantity", "base", "uplift", "benefits", "total")
+
+
+def cost_sheet(spark: SparkSession, tables_dir: str, measure: str = "total",
+               snapshot=None) -> DataFrame:
+    """The plan as planners read it: a row per farm and task, a column per month.
+
+    Columns are ``farm_name``, ``task_id``, ``task_name`` and then every
+    calendar month as ``YYYY-MM`` in order, each cell holding that month's
+    ``measure`` (total cost by default), empty where it is unknown.  The
+    month list is the calendar's, a bounded planning horizon read once, so
+    Spark pivots in a single aggregation instead of discovering the values.
+    """
+    if measure not in COST_MEASURES:
+        raise ValueError(f"measure must be one of {COST_MEASURES}, not {measure!r}")
+    inputs = PlanInputs(spark, tables_dir)
+    months = [r["period"] for r in calendar_months(inputs.week_weights)
+              .select(month_label("month").alias("period")).orderBy("period")
+              .limit(MAX_AXIS_VALUES + 1).collect()]
+    if len(months) > MAX_AXIS_VALUES:
+        raise ValueError(f"the calendar has more than {MAX_AXIS_VALUES} months")
+    costs = plan_costs(inputs, _snapshot(inputs, snapshot))
+    long = costs.select("farm_name", "task_id", "task_name",
+                        month_label("month").alias("period"), measure)
+    return pivot_periods(long, ["farm_name", "task_id", "task_name"], "period", measure, months)

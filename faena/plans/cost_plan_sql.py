@@ -228,3 +228,11 @@ spans AS (
 )
 SELECT s.farm_name, s.concept, s.month, coalesce(x.v, 0) AS volume
 FROM spans s LEFT JOIN sums x ON x.farm_name = s.farm_name AND x.concept = s.concept AND x.month = s.month"""
+
+# The plan's totals pivoted to one column per month label; DuckDB orders the
+# pivoted columns by value, which for YYYY-MM labels is calendar order.
+COST_SHEET_SQL = cost_detail_sql() + """,
+sheet AS (
+  SELECT farm_name, task_id, task_name, strftime(month, '%Y-%m') AS period, total FROM detail
+)
+SELECT * FROM (PIVOT sheet ON period USING sum(total) GROUP BY farm_name, task_id, task_name)"""

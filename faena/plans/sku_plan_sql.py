@@ -108,3 +108,11 @@ spread AS (
 cells AS (SELECT DISTINCT g.type, g.farm_name, m.month FROM grid g CROSS JOIN months m)
 SELECT x.type, x.farm_name, x.month, coalesce(s.u, 0) AS units
 FROM cells x LEFT JOIN spread s ON s.type = x.type AND s.farm_name = x.farm_name AND s.month = x.month"""
+
+# The grid pivoted to one column per week; DuckDB orders the pivoted columns
+# by value, which for yyyy-mm-dd labels is calendar order.
+TYPE_FARM_SHEET_SQL = grid_sql() + """,
+sheet AS (
+  SELECT type, farm_name, position, strftime(week, '%Y-%m-%d') AS period, units FROM grid
+)
+SELECT * FROM (PIVOT sheet ON period USING sum(units) GROUP BY type, farm_name, position)"""
