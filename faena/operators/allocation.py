@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from faena.functions import month_of, parse_week
 from faena.operators.cleaning import calendar_months, calendar_weights
 from faena.operators.dims import with_each, with_each_by
+from faena.operators.lookup import with_decoded
 
 KEYS = ["farm_name", "concept"]
 
@@ -32,9 +33,9 @@ def weekly_totals(volume_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     farm and concept have rows.  ``volume`` sums the non-null volumes (NULL
     if there are none).
     """
-    return (volume_rows
-            .select(*by, *KEYS, parse_week("week_label").alias("week"), "volume")
-            .groupBy(*by, *KEYS, "week")
+    rows = with_decoded(volume_rows.select(*by, *KEYS, "week_label", "volume"),
+                        "week_label", parse_week, "week")
+    return (rows.groupBy(*by, *KEYS, "week")
             .agg(F.sum("volume").alias("volume"), F.count("*").alias("rows")))
 
 

@@ -1,0 +1,41 @@
+"""Decoding low-cardinality text columns once per distinct value.
+
+Week labels and farm spellings repeat across millions of fact rows, yet
+there are only hundreds of distinct ones.  Parsing a label (a regular
+expression and a date parse) or folding a name (a Unicode character map,
+ligature expansion and two regular expressions) costs microseconds per
+row, far more than the rest of a row's work.  ``with_decoded`` therefore
+decodes each distinct value once, in one small Spark job, and attaches the
+result with a broadcast hash join.
+
+The broadcast side is bounded before it is built: at most ``limit``
+distinct values are fetched, and when the column holds more, the decoding
+runs per row instead, which is slower but has no size limit.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Most distinct values decoded through a broadcast lookup (a few MB at most).
+LOOKUP_LIMIT = 100_000
+
+
+def with_decoded(df: DataFrame, column: str, decode: Callable[[Column], Column], out: str,
+                 limit: int = LOOKUP_LIMIT) -> DataFrame:
+    """``df`` with column ``out`` = ``decode(column)``, decoding each distinct value once.
+
+    ``out`` may equal ``column`` to replace it in place; otherwise it is
+    appended.  A NULL value gets what ``decode`` makes of NULL.
+    """
+    decoded = (df.select(F.col(column).alias("_raw")).distinct()
+               .select("_raw", decode(F.col("_raw")).alias("_decoded")))
+    pairs = decoded.limit(limit + 1).collect()
+    if len(pairs) > limit:
+        return df.withColumn(out, decode(F.col(column)))
+    lookup = df.sparkSession.createDataFrame(pairs, decoded.schema)
+    joined = df.join(F.broadcast(lookup), F.col(column).eqNullSafe(F.col("_raw")), "left")
+    return joined.withColumn(out, F.col("_decoded")).drop("_raw", "_decoded")

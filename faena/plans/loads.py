@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faena.functions import fold_name, parse_week
 from faena.operators.allocation import weekly_totals
+from faena.operators.grid import kept_sku_rows
 from faena.plans.outputs import read_partitions, with_snapshot, write_partitions
 from faena.session import job_dir
 from faena.sources import PlanInputs, resolve_snapshot, snapshot_rows
@@ -48,9 +49,8 @@ def sku_snapshot_load(spark: SparkSession, tables_dir: str, snapshot=None,
     rows = snapshot_rows(inputs.sku_weekly, chosen)
     write_partitions(rows.where(parse_week("week_label").isNull())
                      .withColumn("reason", F.lit("unreadable_week")), f"{out}/quarantine")
-    long = (rows.select(fold_name("farm_name").alias("farm_name"), "sku",
-                        parse_week("week_label").alias("week"), "units")
-            .where(F.col("week").isNotNull())
+    long = (kept_sku_rows(rows.select("farm_name", "sku", "week_label", "units"),
+                          exclude_surplus=False)
             .groupBy("farm_name", "sku", "week")
             .agg(F.sum("units").alias("units"), F.count("*").alias("rows")))
     write_partitions(with_snapshot(long, chosen), f"{out}/long")
