@@ -10,7 +10,9 @@ result with a broadcast hash join.
 
 The broadcast side is bounded before it is built: at most ``limit``
 distinct values are fetched, and when the column holds more, the decoding
-runs per row instead, which is slower but has no size limit.
+runs per row instead, which is slower but has no size limit.  Streaming
+inputs are decoded per row as well (``foreachBatch`` functions receive
+plain DataFrames and still use the lookup).
 """
 
 from __future__ import annotations
@@ -29,8 +31,11 @@ def with_decoded(df: DataFrame, column: str, decode: Callable[[Column], Column],
     """``df`` with column ``out`` = ``decode(column)``, decoding each distinct value once.
 
     ``out`` may equal ``column`` to replace it in place; otherwise it is
-    appended.  A NULL value gets what ``decode`` makes of NULL.
+    appended.  A NULL value gets what ``decode`` makes of NULL.  A streaming
+    DataFrame cannot be queried ahead of its stream, so it is decoded per row.
     """
+    if df.isStreaming:
+        return df.withColumn(out, decode(F.col(column)))
     decoded = (df.select(F.col(column).alias("_raw")).distinct()
                .select("_raw", decode(F.col("_raw")).alias("_decoded")))
     pairs = decoded.limit(limit + 1).collect()

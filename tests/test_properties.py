@@ -198,3 +198,19 @@ def test_grid_is_complete_and_composite_adds_members(spark):
     for (f, d), u in comp.items():
         assert u == cells[("EDK", f, d)] + cells[("ESP", f, d)]
     assert len(comp) == 6
+
+
+def test_decoding_by_lookup_equals_decoding_per_row(spark):
+    from faena.operators.lookup import with_decoded
+    labels = ["3/2/2025", "03/02/2025", " 3/2/2025", "31/02/2024", "sem 14", None, "3/2/2025"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "i int, week_label string")
+    per_row = {r.i: r.week for r in df.withColumn("week", parse_week("week_label")).collect()}
+    by_lookup = with_decoded(df, "week_label", parse_week, "week")
+    assert by_lookup.columns == ["i", "week_label", "week"]
+    assert {r.i: r.week for r in by_lookup.collect()} == per_row
+    # Over the bound, the same values come from per-row decoding.
+    assert {r.i: r.week for r in with_decoded(df, "week_label", parse_week, "week",
+                                               limit=2).collect()} == per_row
+    replaced = with_decoded(df, "week_label", parse_week, "week_label")
+    assert replaced.columns == ["i", "week_label"]
+    assert {r.i: r.week_label for r in replaced.collect()} == per_row
