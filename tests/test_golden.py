@@ -135,3 +135,14 @@ def test_sku_composite_volume(spark, folder):
 def test_snapshot_parameter_selects_rows(spark, folder):
     assert cost_plan.box_labour_cost(spark, folder, snapshot=dt.date(1999, 1, 1)).count() == 0
     assert cost_plan.box_labour_cost(spark, folder, snapshot=golden.SNAPSHOT).count() == 6
+
+
+def test_manifest_module_folder_wins_a_clash(spark, folder, data_dir):
+    from faena.sources.manifest import load_manifest, manifest_summary
+    shared = f"{data_dir}/sf0.001"
+    loaded = load_manifest(spark, shared, folder, shared={"rates": "task_rates", "calendar": "week_weights"},
+                           module={"rates": "task_rates.parquet"})
+    assert loaded["rates"][0] == folder and loaded["calendar"][0] == shared
+    rows = {r.input_name: r for r in manifest_summary(spark, loaded).collect()}
+    assert rows["rates"].rows == len(golden._RATES) and rows["rates"].folder == folder
+    assert rows["calendar"].rows > 0 and rows["calendar"].columns == 3
