@@ -36,11 +36,28 @@ def with_decoded(df: DataFrame, column: str, decode: Callable[[Column], Column],
     """
     if df.isStreaming:
         return df.withColumn(out, decode(F.col(column)))
-    decoded = (df.select(F.col(column).alias("_raw")).distinct()
-               .select("_raw", decode(F.col("_raw")).alias("_decoded")))
-    pairs = decoded.limit(limit + 1).collect()
-    if len(pairs) > limit:
-        return df.withColumn(out, decode(F.col(column)))
-    lookup = df.sparkSession.createDataFrame(pairs, decoded.schema)
-    joined = df.join(F.broadcast(lookup), F.col(column).eqNullSafe(F.col("_raw")), "left")
+    pairs = (df.select(F.col(column).alias("_raw")).distinct()
+             .select("_raw", decode(F.col("_raw")).alias("_decoded")))
+    return with_lookup(df, column, pairs, out, limit,
+                       fallback=lambda: df.withColumn(out, decode(F.col(column))))
+
+
+def with_lookup(df: DataFrame, column: str, pairs: DataFrame, out: str,
+                limit: int = LOOKUP_LIMIT,
+                fallback: Callable[[], DataFrame] | None = None) -> DataFrame:
+    """``df`` with column ``out`` looked up from ``pairs`` (``_raw``, ``_decoded``) by ``column``.
+
+    ``pairs`` holds one row per distinct value of ``column`` (NULL matches
+    NULL).  When it has at most ``limit`` rows it is fetched and broadcast;
+    otherwise ``fallback`` builds the result, or else the lookup stays a
+    plain join that adaptive execution plans from measured sizes.
+    """
+    fetched = pairs.limit(limit + 1).collect()
+    if len(fetched) <= limit:
+        lookup = F.broadcast(df.sparkSession.createDataFrame(fetched, pairs.schema))
+    elif fallback is not None:
+        return fallback()
+    else:
+        lookup = pairs
+    joined = df.join(lookup, F.col(column).eqNullSafe(F.col("_raw")), "left")
     return joined.withColumn(out, F.col("_decoded")).drop("_raw", "_decoded")
