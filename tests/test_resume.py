@@ -31,3 +31,22 @@ def test_revision_merge_reapplied_is_unchanged(spark, data_dir, tmp_path):
     again = history.volume_revision_merge(spark, tables, out_dir=out)
     assert again.count() == first
     assert_same(again, tables, history_sql.VOLUME_REVISION_MERGE_SQL)
+
+
+def test_batches_by_rows_respect_the_budget():
+    import datetime as dt
+    days = [dt.date(2025, m, 1) for m in range(1, 7)]
+    counts = dict(zip(days, [5, 5, 20, 1, 1, 1]))
+    batches = list(history._batches_by_rows(counts, days, 10))
+    assert batches == [days[0:2], days[2:3], days[3:6]]
+    assert [d for b in batches for d in b] == days
+    assert list(history._batches_by_rows({}, [], 10)) == []
+
+
+def test_backfill_batched_by_rows(spark, data_dir, tmp_path):
+    tables = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "by-rows")
+    snapshots = history.volume_snapshots(PlanInputs(spark, tables))
+    assert history.backfill_costs(spark, tables, out, batch_rows=50) == snapshots
+    assert_same(history.cost_history_backfill(spark, tables, out_dir=out), tables,
+                cost_plan_sql.COST_HISTORY_BACKFILL_SQL)
