@@ -2,23 +2,23 @@
 
 Each micro-batch of SKU rows is filtered (surplus ``Exc-`` and unreadable
 weeks dropped), farm names are folded, the catalog types attached, and the
-rows summed per snapshot, type, farm and week into an increment.  The
-grid of every snapshot the batch touched is then rebuilt from all stored
-increments of that snapshot and written over its partition.  The catalog
+rows summed per snapshot, type, farm and week and merged into the running
+totals of its snapshots (see ``faena.streaming.state``).  The grid of
+every snapshot the batch touched is then rebuilt from those totals and
+written over its partition.  The catalog
 and roster are static tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faena.operators.cleaning import sku_types_clean
 from faena.operators.grid import complete_grid, kept_sku_rows, roster_farms, typed_units
 from faena.plans.outputs import read_partitions, write_partitions
 from faena.sources import PlanInputs, schema_of
-from faena.streaming.increments import read_increments, touched_snapshots, write_increment
+from faena.streaming.state import merge_batch, read_state
 
 TYPED_SCHEMA = "type string, farm_name string, week date, units double"
 GRID_SCHEMA = "type string, farm_name string, week date, units double, snapshot_on date"
@@ -35,23 +35,20 @@ def read_sku_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
 def sku_grid_batch(spark: SparkSession, tables_dir: str, out_dir: str):
     """The ``foreachBatch`` function updating the grid table of ``out_dir``."""
     inputs = PlanInputs(spark, tables_dir)
-    increments = f"{out_dir}/increments"
+    state_path = f"{out_dir}/typed"
     grid_path = f"{out_dir}/grid"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         partial = typed_units(kept_sku_rows(batch, by=["snapshot_on"]),
                               sku_types_clean(inputs.sku_catalog), by=["snapshot_on"]).persist()
         try:
-            snapshots = touched_snapshots(partial)
-            if snapshots:
-                write_increment(partial, increments, batch_id)
+            snapshots = merge_batch(spark, partial, state_path, TYPED_SCHEMA,
+                                    ["type", "farm_name", "week"], ["units"], batch_id)
         finally:
             partial.unpersist()
         if not snapshots:
             return
-        stored = read_increments(spark, increments, TYPED_SCHEMA, snapshots)
-        typed = (stored.groupBy("snapshot_on", "type", "farm_name", "week")
-                 .agg(F.sum("units").alias("units")))
+        typed = read_state(spark, state_path, TYPED_SCHEMA, snapshots)
         grid = complete_grid(typed, roster_farms(inputs.farm_roster), by=["snapshot_on"])
         write_partitions(grid.drop("position"), grid_path)
 

@@ -214,3 +214,32 @@ def test_decoding_by_lookup_equals_decoding_per_row(spark):
     replaced = with_decoded(df, "week_label", parse_week, "week_label")
     assert replaced.columns == ["i", "week_label"]
     assert {r.i: r.week_label for r in replaced.collect()} == per_row
+
+
+def test_stream_state_merges_each_batch_once(spark, tmp_path):
+    from faena.streaming.state import merge_batch, read_state
+    path = str(tmp_path / "state")
+    schema = "farm_name string, week date, volume double"
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    w = dt.date(2025, 1, 6)
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "snapshot_on date, farm_name string, week date, volume double")
+
+    def state():
+        return {(r.snapshot_on, r.farm_name): r.volume
+                for r in read_state(spark, path, schema, [d1, d2]).collect()}
+
+    merge_batch(spark, batch([(d1, "A", w, 1.0), (d1, "B", w, None)]), path, schema,
+                ["farm_name", "week"], ["volume"], 0)
+    merge_batch(spark, batch([(d1, "A", w, 2.0), (d2, "A", w, 5.0)]), path, schema,
+                ["farm_name", "week"], ["volume"], 1)
+    want = {(d1, "A"): 3.0, (d1, "B"): None, (d2, "A"): 5.0}
+    assert state() == want
+    # A replayed batch (same id) changes nothing.
+    merge_batch(spark, batch([(d1, "A", w, 2.0), (d2, "A", w, 5.0)]), path, schema,
+                ["farm_name", "week"], ["volume"], 1)
+    assert state() == want
+    merge_batch(spark, batch([(d1, "B", w, 4.0)]), path, schema, ["farm_name", "week"],
+                ["volume"], 2)
+    assert state() == {**want, (d1, "B"): 4.0}
