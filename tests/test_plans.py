@@ -85,3 +85,22 @@ def test_no_cartesian_product(spark, tables):
                history.allocation_history(spark, tables)):
         text = plan_text(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_one_large_snapshot_is_written_by_several_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from faena.plans.outputs import read_partitions, write_partitions
+    df = (spark.range(400_000, numPartitions=8)
+          .select(F.lit("2025-01-01").cast("date").alias("snapshot_on"),
+                  F.col("id"), (F.col("id") * 7 % 1000).cast("double").alias("v")))
+    path = str(tmp_path / "one-snapshot")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
+    try:
+        write_partitions(df, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = [f for f in os.listdir(os.path.join(path, "snapshot_on=2025-01-01"))
+             if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert read_partitions(spark, path, "id bigint, v double, snapshot_on date").count() == 400_000
