@@ -217,6 +217,22 @@ def task_month_totals(spark: SparkSession, tables_dir: str, snapshot=None) -> Da
                  F.count_if(F.col("total").isNull()).alias("null_farms")))
 
 
+def farm_month_totals(spark: SparkSession, tables_dir: str, snapshot=None) -> DataFrame:
+    """Monthly labour budget per farm over all priced tasks.
+
+    ``base`` and ``total`` add up the known costs (0 if none); ``tasks``
+    counts the farm's tasks that month and ``null_tasks`` those whose total
+    is unknown, so a budget line that is incomplete says so.
+    """
+    inputs = PlanInputs(spark, tables_dir)
+    costs = plan_costs(inputs, _snapshot(inputs, snapshot))
+    return (costs.groupBy("farm_name", "month")
+            .agg(F.coalesce(F.sum("base"), F.lit(0.0)).alias("base"),
+                 F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
+                 F.count("*").alias("tasks"),
+                 F.count_if(F.col("total").isNull()).alias("null_tasks")))
+
+
 def snapshot_cost_delta(spark: SparkSession, tables_dir: str, snapshot_a=None,
                         snapshot_b=None) -> DataFrame:
     """Total cost of two snapshots side by side per farm, task and month.

@@ -157,6 +157,11 @@ SELECT task_id, month, coalesce(sum(base), 0) AS base, coalesce(sum(total), 0) A
        count(DISTINCT farm_name) AS farms, count(*) FILTER (WHERE total IS NULL) AS null_farms
 FROM detail GROUP BY ALL"""
 
+FARM_MONTH_TOTALS_SQL = cost_detail_sql() + """
+SELECT farm_name, month, coalesce(sum(base), 0) AS base, coalesce(sum(total), 0) AS total,
+       count(*) AS tasks, count(*) FILTER (WHERE total IS NULL) AS null_tasks
+FROM detail GROUP BY ALL"""
+
 COST_GAP_REPORT_SQL = cost_detail_sql() + """
 SELECT farm_name, task_id, month,
        basis = 'volume' AND factor IS NULL AS no_factor,
