@@ -24,6 +24,22 @@ SKU_LONG_SCHEMA = ("farm_name string, sku string, week date, units double, rows
                    "snapshot_on date")
 
 
+SNAPSHOT_TABLES = ("weekly_volume", "sku_weekly")
+
+
+def snapshot_scan(spark: SparkSession, tables_dir: str, table: str = "weekly_volume",
+                  snapshot=None) -> DataFrame:
+    """The raw rows of one planning snapshot of a table (its latest by default), all columns.
+
+    The snapshot equality reaches the parquet scan, so row groups or
+    partitions of other snapshots are skipped.
+    """
+    if table not in SNAPSHOT_TABLES:
+        raise ValueError(f"table must be one of {SNAPSHOT_TABLES}, not {table!r}")
+    rows = PlanInputs(spark, tables_dir).table(table)
+    return snapshot_rows(rows, resolve_snapshot(rows.select("snapshot_on"), snapshot))
+
+
 def volume_snapshot_load(spark: SparkSession, tables_dir: str, snapshot=None,
                          out_dir: str | None = None) -> DataFrame:
     """Weekly volume per exact farm, concept and week of one snapshot, as written."""

@@ -16,3 +16,7 @@ FROM sku_weekly
 WHERE snapshot_on = (SELECT max(snapshot_on) FROM sku_weekly)
   AND {week_sql('week_label')} IS NOT NULL
 GROUP BY ALL"""
+
+# The raw rows of the latest volume snapshot, all columns.
+SNAPSHOT_SCAN_SQL = """SELECT * FROM weekly_volume
+WHERE snapshot_on = (SELECT max(snapshot_on) FROM weekly_volume)"""

@@ -116,3 +116,8 @@ sheet AS (
   SELECT type, farm_name, position, strftime(week, '%Y-%m-%d') AS period, units FROM grid
 )
 SELECT * FROM (PIVOT sheet ON period USING sum(units) GROUP BY type, farm_name, position)"""
+
+# Types of the latest SKU snapshot's kept rows with their row count, units and farms.
+DISTINCT_TYPES_SQL = grid_sql() + """
+SELECT type, count(*) AS rows, coalesce(sum(units), 0) AS units, count(DISTINCT farm_name) AS farms
+FROM typed GROUP BY type"""
