@@ -22,6 +22,7 @@ from faena.functions import month_of, parse_week
 from faena.operators.cleaning import calendar_months, calendar_weights
 from faena.operators.dims import with_each, with_each_by
 from faena.operators.lookup import with_decoded
+from faena.session import materialize
 
 KEYS = ["farm_name", "concept"]
 
@@ -59,7 +60,7 @@ def calendar_allocation(volume_rows: DataFrame, week_weights: DataFrame,
     Weeks absent from the calendar add nothing, NULL volumes are skipped and
     an empty sum is 0.  Weights are not normalised.
     """
-    weekly = weekly_totals(volume_rows, by)
+    weekly = materialize(weekly_totals(volume_rows, by))
     calendar = calendar_weights(week_weights)
     sums = allocated_sums(weekly, calendar, by)
     grid = with_each(farm_concepts(weekly, by), calendar_months(week_weights), "month")

@@ -30,6 +30,7 @@ from faena.operators.cleaning import (
     calendar_months, calendar_weights, month_weight_totals, rates_clean, uplift_rates_clean,
 )
 from faena.operators.dims import with_each
+from faena.session import materialize
 
 COST_COLUMNS = ["farm_name", "task_id", "month", "task_name",
                 "quantity", "base", "uplift", "benefits", "total"]
@@ -55,8 +56,8 @@ def task_quantities(volume_rows: DataFrame, week_weights: DataFrame, task_rates:
     the task's catalog name and basis, the farm's rate values and
     ``allocated``, ``month_weight`` and ``quantity``.
     """
-    return weekly_task_quantities(weekly_totals(volume_rows, by), week_weights, task_rates,
-                                  tasks, by)
+    return weekly_task_quantities(materialize(weekly_totals(volume_rows, by)), week_weights,
+                                  task_rates, tasks, by)
 
 
 def weekly_task_quantities(weekly: DataFrame, week_weights: DataFrame, task_rates: DataFrame,
@@ -115,8 +116,8 @@ def labour_costs(volume_rows: DataFrame, week_weights: DataFrame, task_rates: Da
 
     With ``detail`` the rate values and intermediate amounts are kept.
     """
-    return weekly_labour_costs(weekly_totals(volume_rows, by), week_weights, task_rates,
-                               pay_uplift, task_catalog, by, task_ids, detail)
+    return weekly_labour_costs(materialize(weekly_totals(volume_rows, by)), week_weights,
+                               task_rates, pay_uplift, task_catalog, by, task_ids, detail)
 
 
 def weekly_labour_costs(weekly: DataFrame, week_weights: DataFrame, task_rates: DataFrame,

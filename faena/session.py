@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every faena job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and dates are computed in UTC.
@@ -82,6 +82,17 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return shared_dir(spark, job, input_tag(tables_dir))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the shared checkpoint folder.
+
+    Used for reduced intermediate tables (weekly totals) that a plan reads
+    several times: the raw rows are scanned once, and a lost executor
+    re-reads the stored table instead of recomputing it from the raw rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the shared folder and return it."""
     path = shared_dir(spark, "lineage")

@@ -50,14 +50,20 @@ def _volume_scans(text: str) -> list[str]:
 
 
 def test_volume_scan_is_pruned_and_filtered(spark, tables):
-    text = plan_text(cost_plan.box_labour_cost(spark, tables))
-    scans = _volume_scans(text)
-    assert scans
-    for scan in scans:
-        read = re.search(r"ReadSchema: (.*)", scan).group(1)
-        assert "zone" not in read and "loaded_at" not in read
-        pushed = re.search(r"PushedFilters: (.*)", scan).group(1)
-        assert "snapshot_on" in pushed
+    from faena.operators.allocation import weekly_totals
+    inputs = PlanInputs(spark, tables)
+    snapshot = resolve_snapshot(inputs.weekly_volume.select("snapshot_on"), None)
+    scans = _volume_scans(plan_text(weekly_totals(snapshot_rows(inputs.weekly_volume, snapshot))))
+    assert len(scans) == 1
+    read = re.search(r"ReadSchema: (.*)", scans[0]).group(1)
+    assert "zone" not in read and "loaded_at" not in read
+    assert "snapshot_on" in re.search(r"PushedFilters: (.*)", scans[0]).group(1)
+
+
+def test_cost_plan_reads_the_weekly_totals_not_the_raw_rows(spark, tables):
+    # The weekly totals are materialized once; the plan that prices them
+    # does not scan the raw volume rows again.
+    assert _volume_scans(plan_text(cost_plan.box_labour_cost(spark, tables))) == []
 
 
 def _joins(df) -> int:
