@@ -12,8 +12,11 @@ Joins to lookup tables (calendar, rates, catalog) carry no broadcast hint.
 Spark broadcasts a side only when its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks that
 decision against the measured size at run time, and a larger side falls
-back to a sort-merge join.  That keeps every broadcast behind a size check
-without launching a counting job per lookup.
+back to a sort-merge join.  The one explicit broadcast, of decoded
+distinct values, is bounded before it is built (``faena.operators.lookup``).
+
+``ordinal`` numbers rows in a global order without a window over the
+whole table, which would run in a single task.
 """
 
 from __future__ import annotations
