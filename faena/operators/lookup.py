@@ -17,7 +17,8 @@ plain DataFrames and still use the lookup).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,38 +27,110 @@ from pyspark.sql import functions as F
 LOOKUP_LIMIT = 100_000
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Attach ``out`` to each row by looking its ``column`` value up in ``pairs``.
+
+    ``pairs`` has ``_raw`` and ``_decoded`` columns, one row per distinct
+    value of ``column`` (NULL matches NULL).  ``per_row`` gives the result
+    when there are too many values to broadcast; without it the lookup stays
+    a plain join that adaptive execution plans from measured sizes.
+    """
+
+    column: str
+    out: str
+    pairs: DataFrame
+    per_row: Callable[[DataFrame], DataFrame] | None = None
+
+
+def decoding(df: DataFrame, column: str, decode: Callable[[Column], Column], out: str) -> Lookup:
+    """A lookup of ``decode(column)`` computed once per distinct value of ``df``'s column."""
+    pairs = (df.select(F.col(column).alias("_raw")).distinct()
+             .select("_raw", decode(F.col("_raw")).alias("_decoded")))
+    return Lookup(column, out, pairs, lambda d: d.withColumn(out, decode(F.col(column))))
+
+
 def with_decoded(df: DataFrame, column: str, decode: Callable[[Column], Column], out: str,
                  limit: int = LOOKUP_LIMIT) -> DataFrame:
     """``df`` with column ``out`` = ``decode(column)``, decoding each distinct value once.
 
     ``out`` may equal ``column`` to replace it in place; otherwise it is
-    appended.  A NULL value gets what ``decode`` makes of NULL.  A streaming
-    DataFrame cannot be queried ahead of its stream, so it is decoded per row.
+    appended.  A NULL value gets what ``decode`` makes of NULL.
     """
-    if df.isStreaming:
-        return df.withColumn(out, decode(F.col(column)))
-    pairs = (df.select(F.col(column).alias("_raw")).distinct()
-             .select("_raw", decode(F.col("_raw")).alias("_decoded")))
-    return with_lookup(df, column, pairs, out, limit,
-                       fallback=lambda: df.withColumn(out, decode(F.col(column))))
+    return with_lookups(df, [decoding(df, column, decode, out)], limit)
 
 
 def with_lookup(df: DataFrame, column: str, pairs: DataFrame, out: str,
                 limit: int = LOOKUP_LIMIT,
                 fallback: Callable[[], DataFrame] | None = None) -> DataFrame:
-    """``df`` with column ``out`` looked up from ``pairs`` (``_raw``, ``_decoded``) by ``column``.
+    """``df`` with column ``out`` looked up from ``pairs`` (``_raw``, ``_decoded``) by ``column``."""
+    per_row = (lambda _d: fallback()) if fallback is not None else None
+    return with_lookups(df, [Lookup(column, out, pairs, per_row)], limit)
+
+
+def with_lookups(df: DataFrame, lookups: Sequence[Lookup], limit: int = LOOKUP_LIMIT) -> DataFrame:
+    """``df`` with every lookup attached; all value lists are fetched in one Spark job.
+
+    Each list of at most ``limit`` values is broadcast.  A longer one falls
+    back to its ``per_row`` result or a plain join.  A streaming DataFrame
+    cannot be queried ahead of its stream, so it always takes ``per_row``.
+    A lookup may not be keyed by a column an earlier lookup replaces.
+    """
+    lookups = list(lookups)
+    for i, lk in enumerate(lookups):
+        if any(earlier.out == lk.column for earlier in lookups[:i]):
+            raise ValueError(f"lookup by {lk.column!r} follows one that replaces it")
+    if not lookups:
+        return df
+    if df.isStreaming:
+        for lk in lookups:
+            if lk.per_row is None:
+                raise ValueError(f"lookup by {lk.column!r} has no per-row form for a stream")
+            df = lk.per_row(df)
+        return df
+
+    fetched = _fetch(lookups, limit)
+    for lk, rows in zip(lookups, fetched):
+        if rows is not None and len(rows) <= limit:
+            lookup = F.broadcast(df.sparkSession.createDataFrame(rows, lk.pairs.schema))
+        elif lk.per_row is not None:
+            df = lk.per_row(df)
+            continue
+        else:
+            lookup = lk.pairs
+        joined = df.join(lookup, F.col(lk.column).eqNullSafe(F.col("_raw")), "left")
+        df = joined.withColumn(lk.out, F.col("_decoded")).drop("_raw", "_decoded")
+    return df
+
+
+def _fetch(lookups: list[Lookup], limit: int) -> list[list[tuple] | None]:
+    """Each lookup's value list, or None where it may exceed ``limit``; one job per raw type.
 
-    ``pairs`` holds one row per distinct value of ``column`` (NULL matches
-    NULL).  When it has at most ``limit`` rows it is fetched and broadcast;
-    otherwise ``fallback`` builds the result, or else the lookup stays a
-    plain join that adaptive execution plans from measured sizes.
+    The pairs of lookups keyed by the same type are tagged and laid side by
+    side, each in its own decoded column, so lookups of different result
+    types share one job.  If the lists together pass ``limit`` times their
+    number, none of them is used.
     """
-    fetched = pairs.limit(limit + 1).collect()
-    if len(fetched) <= limit:
-        lookup = F.broadcast(df.sparkSession.createDataFrame(fetched, pairs.schema))
-    elif fallback is not None:
-        return fallback()
-    else:
-        lookup = pairs
-    joined = df.join(lookup, F.col(column).eqNullSafe(F.col("_raw")), "left")
-    return joined.withColumn(out, F.col("_decoded")).drop("_raw", "_decoded")
+    by_type: dict = {}
+    for i, lk in enumerate(lookups):
+        by_type.setdefault(lk.pairs.schema["_raw"].dataType.simpleString(), []).append(i)
+    out: list[list[tuple] | None] = [None] * len(lookups)
+    for members in by_type.values():
+        types = [lookups[i].pairs.schema["_decoded"].dataType for i in members]
+        tagged = None
+        for pos, i in enumerate(members):
+            part = lookups[i].pairs.select(
+                F.lit(pos).alias("_k"), "_raw",
+                *[(F.col("_decoded") if j == pos else F.lit(None).cast(t)).alias(f"_d{j}")
+                  for j, t in enumerate(types)])
+            tagged = part if tagged is None else tagged.unionByName(part)
+        total = limit * len(members)
+        rows = tagged.limit(total + 1).collect()
+        if len(rows) > total:
+            continue
+        lists: list[list[tuple]] = [[] for _ in members]
+        for r in rows:
+            lists[r["_k"]].append((r["_raw"], r[f"_d{r['_k']}"]))
+        for pos, i in enumerate(members):
+            out[i] = lists[pos]
+    return out

@@ -243,3 +243,22 @@ def test_stream_state_merges_each_batch_once(spark, tmp_path):
     merge_batch(spark, batch([(d1, "B", w, 4.0)]), path, schema, ["farm_name", "week"],
                 ["volume"], 2)
     assert state() == {**want, (d1, "B"): 4.0}
+
+
+def test_several_lookups_in_one_pass_equal_per_row_decoding(spark):
+    from faena.operators.lookup import Lookup, decoding, with_lookups
+    rows = [(1, "3/2/2025", "Peñón "), (2, "sem 14", "Álamo"), (3, None, None), (4, "3/2/2025", "Peñón ")]
+    df = spark.createDataFrame(rows, "i int, week_label string, farm_name string")
+    flags = spark.createDataFrame([("Álamo", True)], "_raw string, _decoded boolean")
+    want = {r.i: (r.week, r.farm, r.flag) for r in df.select(
+        "i", parse_week("week_label").alias("week"), fold_name("farm_name").alias("farm"),
+        (F.col("farm_name") == "Álamo").alias("flag")).collect()}
+    for limit in (100, 1):
+        got = with_lookups(df, [decoding(df, "week_label", parse_week, "week"),
+                                Lookup("farm_name", "flag", flags),
+                                decoding(df, "farm_name", fold_name, "farm")], limit)
+        assert got.columns == ["i", "week_label", "farm_name", "week", "flag", "farm"]
+        result = {r.i: (r.week, r.farm, r.flag) for r in got.collect()}
+        for i, (week, farm, flag) in want.items():
+            assert result[i][:2] == (week, farm)
+            assert result[i][2] == (True if flag else None)
