@@ -23,6 +23,7 @@ from faena.functions import month_label, parse_week
 from faena.operators import allocation, costing, validation
 from faena.operators.cleaning import calendar_months
 from faena.operators.dims import MAX_AXIS_VALUES
+from faena.operators.lookup import with_decoded
 from faena.operators.costing import COST_COLUMNS, COST_KEYS
 from faena.plans.outputs import read_partitions, with_snapshot, write_partitions
 from faena.sources.wide import pivot_periods
@@ -67,8 +68,9 @@ def run_cost_plan(spark: SparkSession, tables_dir: str, out_dir: str,
         return None
     rows = snapshot_rows(inputs.weekly_volume, chosen)
 
-    unreadable = (rows.where(parse_week("week_label").isNull())
-                  .drop("snapshot_on").withColumn("reason", F.lit("unreadable_week")))
+    unreadable = (with_decoded(rows, "week_label", parse_week, "_week")
+                  .where(F.col("_week").isNull())
+                  .drop("_week", "snapshot_on").withColumn("reason", F.lit("unreadable_week")))
     write_partitions(with_snapshot(unreadable, chosen), f"{out_dir}/quarantine")
 
     report = validation.validate_rates(rows, inputs.task_rates, inputs.task_catalog,

@@ -50,3 +50,18 @@ def test_backfill_batched_by_rows(spark, data_dir, tmp_path):
     assert history.backfill_costs(spark, tables, out, batch_rows=50) == snapshots
     assert_same(history.cost_history_backfill(spark, tables, out_dir=out), tables,
                 cost_plan_sql.COST_HISTORY_BACKFILL_SQL)
+
+
+def test_snapshot_load_sets_aside_unreadable_rows(spark, data_dir, tmp_path):
+    from faena.plans import loads
+    from faena.plans.cost_plan_sql import week_sql
+    from tests.compare import duck_rows
+    tables = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "load")
+    loads.volume_snapshot_load(spark, tables, out_dir=out)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"unreadable_week"}
+    _, want = duck_rows(tables, f"""SELECT count(*) FROM weekly_volume
+        WHERE snapshot_on = (SELECT max(snapshot_on) FROM weekly_volume)
+          AND {week_sql('week_label')} IS NULL""")
+    assert want[0][0] > 0 and quarantine.count() == want[0][0]
