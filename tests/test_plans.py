@@ -110,3 +110,10 @@ def test_one_large_snapshot_is_written_by_several_tasks(spark, tmp_path):
              if f.endswith(".parquet")]
     assert len(files) > 1
     assert read_partitions(spark, path, "id bigint, v double, snapshot_on date").count() == 400_000
+
+
+def test_sku_validation_joins_fact_rows_only_by_broadcast(spark, tables):
+    from faena.plans import lookups
+    text = plan_text(lookups.validate_sku_rows(spark, tables))
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
