@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from faena.functions import month_label, parse_week
 from faena.operators import allocation, costing, validation
+from faena.operators.allocation import weekly_totals
 from faena.operators.cleaning import calendar_months
+from faena.operators.costing import COST_COLUMNS, COST_KEYS
 from faena.operators.dims import MAX_AXIS_VALUES
 from faena.operators.lookup import with_decoded
-from faena.operators.costing import COST_COLUMNS, COST_KEYS
 from faena.plans.outputs import read_partitions, with_snapshot, write_partitions
-from faena.sources.wide import pivot_periods
-from faena.session import job_dir
+from faena.session import job_dir, materialize
 from faena.sources import PlanInputs, resolve_snapshot, snapshot_rows
+from faena.sources.wide import pivot_periods
 
 COST_SCHEMA = ("farm_name string, task_id bigint, month date, task_name string, quantity double, "
                "base double, uplift double, benefits double, total double, snapshot_on date")
@@ -73,11 +74,14 @@ def run_cost_plan(spark: SparkSession, tables_dir: str, out_dir: str,
                   .drop("_week", "snapshot_on").withColumn("reason", F.lit("unreadable_week")))
     write_partitions(with_snapshot(unreadable, chosen), f"{out_dir}/quarantine")
 
-    report = validation.validate_rates(rows, inputs.task_rates, inputs.task_catalog,
-                                       inputs.pay_uplift)
+    # The costs and the rate report share one pass over the snapshot's rows.
+    weekly = materialize(weekly_totals(rows))
+    report = validation.validate_weekly_rates(weekly, inputs.task_rates, inputs.task_catalog,
+                                              inputs.pay_uplift)
     write_partitions(with_snapshot(report, chosen), f"{out_dir}/rate_report")
 
-    costs = plan_costs(inputs, chosen)
+    costs = costing.weekly_labour_costs(weekly, inputs.week_weights, inputs.task_rates,
+                                        inputs.pay_uplift, inputs.task_catalog)
     write_partitions(with_snapshot(costs, chosen), f"{out_dir}/costs")
     return chosen
 

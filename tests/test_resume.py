@@ -65,3 +65,14 @@ def test_snapshot_load_sets_aside_unreadable_rows(spark, data_dir, tmp_path):
         WHERE snapshot_on = (SELECT max(snapshot_on) FROM weekly_volume)
           AND {week_sql('week_label')} IS NULL""")
     assert want[0][0] > 0 and quarantine.count() == want[0][0]
+
+
+def test_cost_plan_writes_its_rate_report(spark, data_dir, tmp_path):
+    from faena.plans import cost_plan, lookups
+    tables = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "plan")
+    cost_plan.labour_cost_plan(spark, tables, out_dir=out)
+    written = spark.read.parquet(f"{out}/rate_report").drop("snapshot_on")
+    expected = lookups.validate_rates(spark, tables)
+    got = sorted(tuple(r) for r in written.select(*expected.columns).collect())
+    assert got and got == sorted(tuple(r) for r in expected.collect())
