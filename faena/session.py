@@ -9,8 +9,10 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every faena job relies on: adaptive execution re-plans joins and
-# partition counts from runtime sizes, and dates are computed in UTC.
+# partition counts from runtime sizes, dates are computed in UTC, and
+# checkpointed intermediates are removed once nothing refers to them.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
