@@ -34,8 +34,12 @@ def weekly_totals(volume_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     farm and concept have rows.  ``volume`` sums the non-null volumes (NULL
     if there are none).
     """
-    rows = with_decoded(volume_rows.select(*by, *KEYS, "week_label", "volume"),
-                        "week_label", parse_week, "week")
+    return sum_weeks(with_decoded(volume_rows.select(*by, *KEYS, "week_label", "volume"),
+                                  "week_label", parse_week, "week"), by)
+
+
+def sum_weeks(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`weekly_totals` of rows whose ``week`` is already decoded."""
     return (rows.groupBy(*by, *KEYS, "week")
             .agg(F.sum("volume").alias("volume"), F.count("*").alias("rows")))
 
@@ -92,4 +96,4 @@ def with_months(df: DataFrame, week_weights: DataFrame) -> DataFrame:
 
 
 __all__ = ["allocated_sums", "calendar_allocation", "farm_concepts", "monthly_rollup",
-           "weekly_totals", "with_each_by", "with_months"]
+           "sum_weeks", "weekly_totals", "with_each_by", "with_months"]

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from faena.functions import month_label, parse_week
 from faena.operators import allocation, costing, validation
-from faena.operators.allocation import weekly_totals
 from faena.operators.cleaning import calendar_months
 from faena.operators.costing import COST_COLUMNS, COST_KEYS
 from faena.operators.dims import MAX_AXIS_VALUES
@@ -69,13 +68,14 @@ def run_cost_plan(spark: SparkSession, tables_dir: str, out_dir: str,
         return None
     rows = snapshot_rows(inputs.weekly_volume, chosen)
 
-    unreadable = (with_decoded(rows, "week_label", parse_week, "_week")
-                  .where(F.col("_week").isNull())
-                  .drop("_week", "snapshot_on").withColumn("reason", F.lit("unreadable_week")))
+    # Week labels are decoded once for the quarantine and the weekly totals.
+    decoded = with_decoded(rows, "week_label", parse_week, "week")
+    unreadable = (decoded.where(F.col("week").isNull())
+                  .drop("week", "snapshot_on").withColumn("reason", F.lit("unreadable_week")))
     write_partitions(with_snapshot(unreadable, chosen), f"{out_dir}/quarantine")
 
     # The costs and the rate report share one pass over the snapshot's rows.
-    weekly = materialize(weekly_totals(rows))
+    weekly = materialize(allocation.sum_weeks(decoded))
     report = validation.validate_weekly_rates(weekly, inputs.task_rates, inputs.task_catalog,
                                               inputs.pay_uplift)
     write_partitions(with_snapshot(report, chosen), f"{out_dir}/rate_report")
