@@ -7,8 +7,9 @@ SKU units up into complete product-type by farm grids.
 
 Every operator is a ``DataFrame -> DataFrame`` function made of built-in
 Spark expressions, so Catalyst can push filters into the scans, prune
-columns and choose join strategies; nothing is collected to the driver
-except scalar choices such as the default snapshot date.
+columns and choose join strategies.  Only small, bounded values reach the
+driver: the snapshot dates, a report's month or week list, and lookups of
+distinct labels and names, each checked against a fixed bound.
 
 Subpackages:
 
@@ -21,6 +22,9 @@ Subpackages:
 * ``faena.plans``     - end-to-end jobs that choose a snapshot, write their
   outputs and can be rerun or resumed.
 * ``faena.streaming`` - incremental versions of the plans over arriving rows.
+
+Run a job from the command line with ``python -m faena <module>.<function>
+<tables_dir>``.
 """
 
 __all__ = ["session"]
