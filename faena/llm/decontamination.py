@@ -92,6 +92,8 @@ def verbatim_matches(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, lis
     joined = np.insert(words, first[1:], 0)
     low, high = search(joined, (suffixes := suffix_array(joined, windows.words.shape[1])), windows)
     times = high - low
+    if not times.any():
+        return counts, matches
     which = np.repeat(np.arange(len(times)), times)
     place = suffixes[np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(which))]
     item, length, diagonal = windows.item[which], windows.length[which], place - windows.at[which]
