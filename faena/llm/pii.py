@@ -30,7 +30,7 @@ CANDIDATE = (r"(?<![A-Za-z0-9_+/-])(?:"
              r"|[0-9]{2,4}(?:[ .-][0-9]{2,4}){2,4}+(?![0-9])"
              r"|[A-Za-z0-9._-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)++)")
 #: Formats of keys, digests, identity numbers and written-out addresses.
-FORMAT = (r"^(?:AKIA[0-9A-Z]{12,}|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9-]{16,}|[0-9a-f]{16,}"
+FORMAT = (r"^(?:AKIA[0-9A-Z]{12,}|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9-]{16,}|(?=[0-9]*+[a-f])[0-9a-f]{16,}"
           r"|[0-9]{3}-[0-9]{2}-[0-9]{4}|.*[\[(]at[\])].*)$")
 #: Words that announce private values.
 ANNOUNCED = (r"(?i)\b(?:password|passwd|pwd|secret|token|api[_ -]?key|key|login|credential|ssn|passport|account|iban"
@@ -40,6 +40,9 @@ PLAIN = r"[\p{L},.] $"
 #: Characters before a candidate that the labelers look at.
 CONTEXT = 24
 
+#: Weight of the labelers' expected reliability, as a share of all candidates.
+PRIOR_SHARE = 0.25
+
 VOTES = ("format_vote", "list_vote", "context_vote", "shape_vote")
 FEATURES = ("length", "digits", "letters", "before")
 
@@ -130,12 +133,16 @@ def reliabilities(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dic
     """Probability that candidates of each vote pattern are private, by expectation-maximisation.
 
     Each labeler has its own chances of every vote for private and for other
-    candidates; they start from the majority of the votes.
+    candidates.  They start from the majority of the votes, and a prior worth a
+    part of the data holds that labelers are right more often than not, so that
+    a corpus without any other candidates is not split in two.
     """
+    strength = 5 + PRIOR_SHARE * sum(patterns.values())
+    expected = {side: {vote: strength * share for vote, share in ((1 - 2 * (1 - side), 0.6), (0, 0.3), (1 - 2 * side, 0.1))} for side in (0, 1)}
     belief = {v: 1 / (1 + exp(-2.0 * sum(v))) for v in patterns}
     for _ in range(rounds):
-        mass = [1.0, 1.0]
-        chance = [[{-1: 0.5, 0: 0.5, 1: 0.5} for _ in VOTES] for _ in mass]
+        mass = [strength, strength]
+        chance = [[dict(expected[side]) for _ in VOTES] for side in (0, 1)]
         for votes, n in patterns.items():
             for side, share in enumerate((1 - belief[votes], belief[votes])):
                 mass[side] += n * share
@@ -144,7 +151,7 @@ def reliabilities(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dic
         for votes in patterns:
             odds = log(mass[1] / mass[0])
             for k, vote in enumerate(votes):
-                odds += log(chance[1][k][vote] / (mass[1] + 0.5)) - log(chance[0][k][vote] / (mass[0] + 0.5))
+                odds += log(chance[1][k][vote] / mass[1]) - log(chance[0][k][vote] / mass[0])
             belief[votes] = 1 / (1 + exp(-max(-30.0, min(30.0, odds))))
     return belief
 

@@ -1,7 +1,8 @@
 """Toxic passages by maximum-scoring segments.
 
 Every word has a score: its log-odds in toxic over other texts, smoothed by a
-Dirichlet prior in proportion to the word's share of both.  One linear scan of
+Dirichlet prior in proportion to the word's share of both, or those of its
+beginning if they are higher.  One linear scan of
 a text finds all its maximal segments, runs of words that score high together.
 Extreme-value statistics tell how high the best segment of a harmless text of
 the same length may score by chance, and so which segments are significant.
@@ -17,19 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faena.llm.words import ALPHANUMERIC, hashed_words, slices, utf8
+from faena.llm.words import ALPHANUMERIC, LOWER, hashed_words, mix, slices, utf8
 from faena.session import materialize
 
 #: Labelled documents that a fit uses at most.
 FIT_DOCUMENTS = 20_000
 #: Word counters; words share them by hash, so the model has a fixed size.
 COUNTERS = 1 << 20
-#: Words that the prior adds to each side.
-PRIOR_WORDS = 5_000.0
+#: Letters of the beginnings of words that count as tokens, too.
+BEGINNINGS = (4, 5)
+#: Words that the prior adds to each side, as a share of all words.
+PRIOR_SHARE = 0.1
 #: Standard errors that a word's log-odds must exceed to count.
 CERTAINTY = 3.0
+#: Log-odds below which a word says nothing.
+LEAST_ODDS = 1.0
 #: Score of a word that says nothing; it ends segments in the long run.
-DRIFT = -0.02
+DRIFT = -0.05
 
 
 class ToxicityModel(NamedTuple):
@@ -40,23 +45,39 @@ class ToxicityModel(NamedTuple):
     offset: float
 
 
-def _counter(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(16)).astype(np.int64) & (COUNTERS - 1)
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counters of every word and of its beginnings, where each text's words begin, and each word's first byte.
+
+    Beginnings of words carry over to their other forms.
+    """
+    words, first, begin = hashed_words(data, offsets, ALPHANUMERIC)
+    found = [words]
+    room = np.diff(np.append(begin, len(data)))
+    padded = np.concatenate([LOWER[data], np.zeros(max(BEGINNINGS), dtype=np.uint8)])
+    for length in BEGINNINGS:
+        code, inside = np.full(len(begin), length, dtype=np.uint64), np.ones(len(begin), dtype=bool)
+        for k in range(length):
+            letter = padded[begin + k]
+            inside &= (k < room) & ALPHANUMERIC[letter]
+            code = code * np.uint64(256) + np.where(inside, letter, 0).astype(np.uint64)
+        found.append(mix(code))
+    return (np.stack(found) >> np.uint64(16)).astype(np.int64) & (COUNTERS - 1), first, begin
 
 
 def word_scores(toxic: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Log-odds of each counter, drawn towards zero by its uncertainty, plus the drift."""
+    """Log-odds of each counter, drawn towards zero by its uncertainty."""
     total = toxic + other
-    prior = PRIOR_WORDS * total / max(1.0, total.sum())
+    prior = PRIOR_SHARE * total
     a, b = toxic + prior, other + prior
     seen = total > 0
     odds = np.zeros(len(total))
     a, b = a[seen], b[seen]
-    every_a, every_b = toxic.sum() + PRIOR_WORDS, other.sum() + PRIOR_WORDS
+    every_a, every_b = toxic.sum() + prior.sum(), other.sum() + prior.sum()
     delta = np.log(a / np.maximum(every_a - a, 1)) - np.log(b / np.maximum(every_b - b, 1))
     margin = CERTAINTY * np.sqrt(1 / a + 1 / b)
-    odds[seen] = np.sign(delta) * np.maximum(0, np.abs(delta) - margin)
-    return (odds + DRIFT).astype(np.float32)
+    sure = np.maximum(0, np.abs(delta) - margin)
+    odds[seen] = np.where(sure >= LEAST_ODDS, np.sign(delta) * sure, 0)
+    return odds.astype(np.float32)
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[float, int, int]]:
@@ -94,8 +115,8 @@ def surprise(best: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _scored(texts: pa.Array, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[tuple[float, int, int]]]]:
     """Best segment score, word count and all segments (score, first and end character) of each text."""
     data, offsets = utf8(texts)
-    words, first, begin = hashed_words(data, offsets, ALPHANUMERIC)
-    each = scores[_counter(words)]
+    tokens, first, begin = _tokens(data, offsets)
+    each = scores[tokens].max(axis=0) + DRIFT
     best, passages = np.zeros(len(offsets) - 1), []
     for k, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
         segments = maximal_segments(each[a:b])
@@ -129,10 +150,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, documents: int = FIT_DOC
     def count(batches):
         sides = np.zeros((2, COUNTERS), dtype=np.int64)
         for batch in slices(batches, "text"):
-            words, first, _ = hashed_words(*utf8(batch.column("text")), ALPHANUMERIC)
+            tokens, first, _ = _tokens(*utf8(batch.column("text")))
             toxic = np.repeat(batch.column("toxic").to_numpy() == 1, np.diff(first))
             for side, own in enumerate((~toxic, toxic)):
-                sides[side] += np.bincount(_counter(words[own]), minlength=COUNTERS)
+                sides[side] += np.bincount(tokens[:, own].ravel(), minlength=COUNTERS)
         used = np.flatnonzero(sides.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sides[1, used]), pa.array(sides[0, used])], ["counter", "toxic", "other"])
 
