@@ -136,7 +136,7 @@ def _members(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _postings(docs: DataFrame, width: int, percent: int, shared, small: int) -> DataFrame:
-    """Keys under which a set can meet the sets it links with: (key, set_id, heavy).
+    """Keys under which a set can meet the sets it links with: (key, set_id, n, heavy).
 
     Within a batch, a key of very many sets keeps one of them; the others are
     tied to it by a key of their own, marked as heavy.
@@ -144,12 +144,12 @@ def _postings(docs: DataFrame, width: int, percent: int, shared, small: int) ->
     def post(batches):
         counts = shared.value
         for batch in slices(batches, "text"):
-            keys, owners, seen = [], [], set()
+            keys, owners, seen = [], [], {}
             for s in shingle_sets(batch.column("text"), width):
                 name = set_id(s)
                 if not len(s) or name in seen:
                     continue
-                seen.add(name)
+                seen[name] = len(s)
                 if len(s) <= small:
                     subsets = [set_id(np.delete(s, gone)) for k in range(list_length(len(s), percent))
                                for gone in combinations(range(len(s)), k)]
@@ -173,23 +173,28 @@ def _postings(docs: DataFrame, width: int, percent: int, shared, small: int) ->
             ties = np.unique(np.stack([head[long & ~first], owners[long & ~first]], axis=1), axis=0)
             tie_keys = mix(ties[:, 0].view(np.uint64) * np.uint64(3) + ties[:, 1].view(np.uint64)) if len(ties) else keys[:0]
             keep = ~long | first
+            owners = np.concatenate([owners[keep], ties[:, 0], ties[:, 1]])
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([keys[keep], tie_keys, tie_keys]).view(np.int64)),
-                pa.array(np.concatenate([owners[keep], ties[:, 0], ties[:, 1]])),
-                pa.array(np.concatenate([long[keep], np.ones(2 * len(ties), dtype=bool)]))], ["key", "set_id", "heavy"])
+                pa.array(np.concatenate([keys[keep], tie_keys, tie_keys]).view(np.int64)), pa.array(owners),
+                pa.array(list(map(seen.__getitem__, owners.tolist())), pa.int32()),
+                pa.array(np.concatenate([long[keep], np.ones(2 * len(ties), dtype=bool)]))], ["key", "set_id", "n", "heavy"])
 
-    return docs.select("text").mapInArrow(post, "key long, set_id long, heavy boolean")
+    return docs.select("text").mapInArrow(post, "key long, set_id long, n int, heavy boolean")
 
 
-def _meetings(postings: DataFrame) -> DataFrame:
-    """Pairs of sets under a common key: all of a short list, or each with the first of a long one."""
+def _meetings(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets under a common key: all of a short list, or each with the first of a long one.
+
+    Pairs of a short list are left out if their sizes alone rule a link out.
+    """
     def meet(batches):
-        key, members, heavy = None, [], False
+        key, members, sizes, heavy = None, [], [], False
 
         def pairs():
             if heavy or len(members) > LONG_LIST:
                 return [(members[0], x, True) for x in members[1:]]
-            return [(x, y, False) for x, y in combinations(members, 2)]
+            return [(x, y, False) for (x, n), (y, m) in combinations(zip(members, sizes), 2)
+                    if 100 * min(n, m) >= percent * max(n, m)]
 
         def batch_of(found):
             a, b, h = zip(*found)
@@ -207,17 +212,18 @@ def _meetings(postings: DataFrame) -> DataFrame:
             alone = ~same[:-1] & ~same[1:]
             alone[-1] = False
             rows = np.flatnonzero(~alone)
-            owners, flags = batch.column("set_id").to_numpy(), batch.column("heavy").to_numpy(zero_copy_only=False)
-            for k, owner, flag in zip(keys[rows].tolist(), owners[rows].tolist(), flags[rows].tolist()):
+            rest = (batch.column(c).to_numpy(zero_copy_only=False)[rows].tolist() for c in ("set_id", "n", "heavy"))
+            for k, owner, n, flag in zip(keys[rows].tolist(), *rest):
                 if k != key:
                     out.update(pairs())
-                    key, members, heavy = k, [], False
+                    key, members, sizes, heavy = k, [], [], False
                 heavy |= flag
                 if not members or members[-1] != owner:
                     members.append(owner)
+                    sizes.append(n)
                 if len(members) > 4 * LONG_LIST:  # a long list is passed on piece by piece
                     out.update(pairs())
-                    members, heavy = members[:1], True
+                    members, sizes, heavy = members[:1], sizes[:1], True
                 if len(out) > 100_000:
                     yield batch_of(out)
                     out = set()
@@ -331,7 +337,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = members.where("n > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     shared = spark.sparkContext.broadcast(np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32))
-    pairs = _meetings(_postings(docs, width, percent, shared, small))
+    pairs = _meetings(_postings(docs, width, percent, shared, small), percent)
     groups = components(_close_pairs(pairs, sets, percent))
     groups = groups.union(groups.select("root", "root").distinct()).toDF("set_id", "root")
     groups = materialize(groups.join(sets.drop("sketch"), "set_id"))
