@@ -18,10 +18,12 @@ def plain_decimal(col: Column | str) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.cast("double"))
 
 
-def strict_decimal(col: Column | str, what: str = "value") -> Column:
-    """Double of a plain-decimal text; any other text stops the job with an error."""
+def must_be_decimal(col: Column | str, what: str = "value") -> Column:
+    """Condition that holds for a plain-decimal text; any other text stops the job with an error.
+
+    Filter by it: a filter runs even if no later step reads the column.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    text = utrim(c)
-    return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.cast("double")).otherwise(
+    return F.when(F.coalesce(utrim(c).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False)), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit(f"unreadable {what}: '"),
-                               F.coalesce(c, F.lit("NULL")), F.lit("'"))))
+                               F.coalesce(c, F.lit("NULL")), F.lit("'"))).cast("boolean"))

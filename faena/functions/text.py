@@ -9,8 +9,8 @@ spaces kept.
 Spark has no Unicode normalisation function, so the folding is a
 ``translate`` over a character map plus a regular expression, both built
 once from the Unicode database of the running Python.  Letters of other
-scripts are left unchanged; only Latin ligatures such as ``ﬁ`` expand to
-several letters.
+scripts are left unchanged; ligatures, numerals and signs such as ``ﬁ``,
+``Ⅱ`` and ``№`` expand to several characters.
 """
 
 from __future__ import annotations
@@ -26,19 +26,14 @@ from pyspark.sql import functions as F
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 _MARKS = r"\p{M}+"
 
-# Latin blocks whose compatibility decompositions expand to several
-# letters (ligatures, digraphs, vulgar fractions): Latin-1 Supplement,
-# Latin Extended-A/B, Latin Extended Additional, Alphabetic Presentation
-# Forms (Latin ligatures).
-_LATIN_BLOCKS = ((0x00A0, 0x024F), (0x1E00, 0x1EFF), (0xFB00, 0xFB06))
-
-
 def _strip_marks(text: str) -> str:
     return "".join(ch for ch in text if not unicodedata.category(ch).startswith("M"))
 
 
-def _is_latin(cp: int) -> bool:
-    return any(lo <= cp <= hi for lo, hi in _LATIN_BLOCKS)
+def _is_plain(text: str) -> bool:
+    """Whether a text holds nothing but Latin letters, digits, punctuation and symbols."""
+    return all(ch.isascii() or unicodedata.category(ch)[0] in "PS" or "LATIN" in unicodedata.name(ch, "")
+               for ch in text)
 
 
 @functools.lru_cache(maxsize=1)
@@ -47,8 +42,8 @@ def fold_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
 
     Returns ``(source, target, removed, expansions)``: ``source[i]`` folds
     to ``target[i]``; characters in ``removed`` fold to nothing; each
-    ``(char, text)`` in ``expansions`` is a Latin character folding to
-    several letters.
+    ``(char, text)`` in ``expansions`` is a ligature, numeral or sign folding
+    to several characters.
     """
     source, target, removed, expansions = [], [], [], []
     for cp in range(sys.maxunicode + 1):
@@ -67,7 +62,7 @@ def fold_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
         elif not folded:
             if not unicodedata.category(ch).startswith("M"):
                 removed.append(ch)
-        elif _is_latin(cp):
+        elif _is_plain(folded):
             expansions.append((ch, folded))
     return "".join(source), "".join(target), "".join(removed), tuple(expansions)
 
@@ -82,19 +77,15 @@ def fold_name(col: Column | str) -> Column:
     """Folded farm key: compatibility decomposition, marks dropped, trimmed."""
     c = F.col(col) if isinstance(col, str) else col
     source, target, removed, expansions = fold_tables()
-    for ch, text in expansions:
-        c = F.replace(c, F.lit(ch), F.lit(text))
+    # Few names hold a character that expands; only those are taken apart.
+    table = F.create_map(*(F.lit(x) for pair in expansions for x in pair))
+    letters = F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(table, ch), ch))
+    c = F.when(c.rlike("[" + "".join(ch for ch, _ in expansions) + "]"), F.array_join(letters, "")).otherwise(c)
     c = F.translate(c, source + removed, target)
     c = F.regexp_replace(c, _MARKS, "")
     return utrim(c)
 
 
-def clean_key(col: Column | str, missing: str = "nan") -> Column:
-    """Key as stripped text, a missing key becoming the label ``missing``."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(utrim(c.cast("string")), F.lit(missing))
-
-
 def composite_label(types: list[str] | tuple[str, ...]) -> str:
     """Label of a composite type: distinct members in the caller's order, joined by '+'."""
     return "+".join(dict.fromkeys(types))

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from faena.functions import month_of, parse_week
 from faena.operators.cleaning import calendar_months, calendar_weights
-from faena.operators.dims import with_each, with_each_by
-from faena.operators.lookup import with_decoded
+from faena.operators.dims import with_each
 from faena.session import materialize
 
 KEYS = ["farm_name", "concept"]
@@ -32,16 +31,13 @@ def weekly_totals(volume_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``week`` is NULL for unreadable labels; those groups still show that the
     farm and concept have rows.  ``volume`` sums the non-null volumes (NULL
-    if there are none).
+    if there are none).  Rows are summed per label as typed, so that each label
+    is parsed once per sum and not once per row, and then per week.
     """
-    return sum_weeks(with_decoded(volume_rows.select(*by, *KEYS, "week_label", "volume"),
-                                  "week_label", parse_week, "week"), by)
-
-
-def sum_weeks(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`weekly_totals` of rows whose ``week`` is already decoded."""
-    return (rows.groupBy(*by, *KEYS, "week")
-            .agg(F.sum("volume").alias("volume"), F.count("*").alias("rows")))
+    per_label = (volume_rows.groupBy(*by, *KEYS, "week_label")
+                 .agg(F.sum("volume").alias("volume"), F.count("*").alias("rows")))
+    return (per_label.groupBy(*by, *KEYS, parse_week("week_label").alias("week"))
+            .agg(F.sum("volume").alias("volume"), F.sum("rows").alias("rows")))
 
 
 def farm_concepts(weekly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -90,10 +86,5 @@ def monthly_rollup(volume_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .select(*by, *KEYS, "month", F.coalesce("v", F.lit(0.0)).alias("volume")))
 
 
-def with_months(df: DataFrame, week_weights: DataFrame) -> DataFrame:
-    """Rows of ``df`` repeated for every calendar month."""
-    return with_each(df, calendar_months(week_weights), "month")
-
-
 __all__ = ["allocated_sums", "calendar_allocation", "farm_concepts", "monthly_rollup",
-           "sum_weeks", "weekly_totals", "with_each_by", "with_months"]
+           "weekly_totals"]

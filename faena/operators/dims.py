@@ -4,16 +4,14 @@ Reports need every farm for every month, or every type for every farm and
 week.  Those axes (calendar months, a snapshot's weeks, product types) are
 bounded by the planning horizon or the product range, not by the volume of
 facts.  Each axis is gathered into one sorted array by a scalar subquery,
-its bound is checked inside the plan, and the array is exploded next to
-the rows that need it, so no join pairs rows and no fact rows are paired
-with each other.
+and the array is exploded next to the rows that need it: a complete grid
+pairs every farm with every period, but never fact rows with each other.
 
 Joins to lookup tables (calendar, rates, catalog) carry no broadcast hint.
 Spark broadcasts a side only when its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks that
 decision against the measured size at run time, and a larger side falls
-back to a sort-merge join.  The one explicit broadcast, of decoded
-distinct values, is bounded before it is built (``faena.operators.lookup``).
+back to a sort-merge join.
 
 ``ordinal`` numbers rows in a global order without a window over the
 whole table, which would run in a single task.
@@ -28,43 +26,31 @@ from pyspark.sql import functions as F
 
 from faena.session import ensure_checkpoint_dir
 
-# Upper bound on a dimension gathered into one array (months of a horizon,
-# weeks of a snapshot, product types).
-MAX_AXIS_VALUES = 100_000
 
-
-def _bounded(values: Column, what: str, max_values: int) -> Column:
-    return F.when(F.size(values) <= max_values, values).otherwise(
-        F.raise_error(F.lit(f"too many {what} values for one axis (limit {max_values})")))
-
-
-def axis(values: DataFrame, name: str, max_values: int = MAX_AXIS_VALUES) -> DataFrame:
+def axis(values: DataFrame, name: str) -> DataFrame:
     """One row holding the sorted distinct values of column ``name`` as an array."""
-    return values.agg(_bounded(F.sort_array(F.collect_set(name)), name, max_values).alias(f"_{name}s"))
+    return values.agg(F.sort_array(F.collect_set(name)).alias(f"_{name}s"))
 
 
-def axis_by(values: DataFrame, keys: list[str], name: str,
-            max_values: int = MAX_AXIS_VALUES) -> DataFrame:
+def axis_by(values: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Per key, the sorted distinct values of column ``name`` as an array."""
     return values.groupBy(*keys).agg(
-        _bounded(F.sort_array(F.collect_set(name)), name, max_values).alias(f"_{name}s"))
+        F.sort_array(F.collect_set(name)).alias(f"_{name}s"))
 
 
-def axis_array(values: DataFrame, name: str, max_values: int = MAX_AXIS_VALUES) -> Column:
+def axis_array(values: DataFrame, name: str) -> Column:
     """Scalar subquery: the sorted distinct values of column ``name`` as one array."""
-    return axis(values, name, max_values).scalar()
+    return axis(values, name).scalar()
 
 
-def with_each(df: DataFrame, values: DataFrame, name: str,
-              max_values: int = MAX_AXIS_VALUES) -> DataFrame:
+def with_each(df: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Every row of ``df`` once for each distinct value of ``values.name``."""
-    return df.select(*df.columns, F.explode(axis_array(values, name, max_values)).alias(name))
+    return df.select(*df.columns, F.explode(axis_array(values, name)).alias(name))
 
 
-def with_each_by(df: DataFrame, values: DataFrame, keys: list[str], name: str,
-                 max_values: int = MAX_AXIS_VALUES) -> DataFrame:
+def with_each_by(df: DataFrame, values: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Every row of ``df`` once for each value of ``name`` sharing its ``keys``."""
-    per_key = axis_by(values, keys, name, max_values)
+    per_key = axis_by(values, keys, name)
     return (df.join(per_key, keys, "inner")
             .select(*df.columns, F.explode(f"_{name}s").alias(name)))
 

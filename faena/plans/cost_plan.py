@@ -23,9 +23,7 @@ from faena.functions import month_label, parse_week
 from faena.operators import allocation, costing, validation
 from faena.operators.cleaning import calendar_months
 from faena.operators.costing import COST_COLUMNS, COST_KEYS
-from faena.operators.dims import MAX_AXIS_VALUES
-from faena.operators.lookup import with_decoded
-from faena.plans.outputs import read_partitions, with_snapshot, write_partitions
+from faena.plans.outputs import read_partitions, write_snapshot
 from faena.session import job_dir, materialize
 from faena.sources import PlanInputs, resolve_snapshot, snapshot_rows
 from faena.sources.wide import pivot_periods
@@ -68,21 +66,19 @@ def run_cost_plan(spark: SparkSession, tables_dir: str, out_dir: str,
         return None
     rows = snapshot_rows(inputs.weekly_volume, chosen)
 
-    # Week labels are decoded once for the quarantine and the weekly totals.
-    decoded = with_decoded(rows, "week_label", parse_week, "week")
-    unreadable = (decoded.where(F.col("week").isNull())
-                  .drop("week", "snapshot_on").withColumn("reason", F.lit("unreadable_week")))
-    write_partitions(with_snapshot(unreadable, chosen), f"{out_dir}/quarantine")
+    unreadable = (rows.where(parse_week("week_label").isNull())
+                  .withColumn("reason", F.lit("unreadable_week")))
+    write_snapshot(unreadable, f"{out_dir}/quarantine", chosen)
 
     # The costs and the rate report share one pass over the snapshot's rows.
-    weekly = materialize(allocation.sum_weeks(decoded))
+    weekly = materialize(allocation.weekly_totals(rows))
     report = validation.validate_weekly_rates(weekly, inputs.task_rates, inputs.task_catalog,
                                               inputs.pay_uplift)
-    write_partitions(with_snapshot(report, chosen), f"{out_dir}/rate_report")
+    write_snapshot(report, f"{out_dir}/rate_report", chosen)
 
     costs = costing.weekly_labour_costs(weekly, inputs.week_weights, inputs.task_rates,
                                         inputs.pay_uplift, inputs.task_catalog)
-    write_partitions(with_snapshot(costs, chosen), f"{out_dir}/costs")
+    write_snapshot(costs, f"{out_dir}/costs", chosen)
     return chosen
 
 
@@ -294,10 +290,7 @@ def cost_sheet(spark: SparkSession, tables_dir: str, measure: str = "total",
         raise ValueError(f"measure must be one of {COST_MEASURES}, not {measure!r}")
     inputs = PlanInputs(spark, tables_dir)
     months = [r["period"] for r in calendar_months(inputs.week_weights)
-              .select(month_label("month").alias("period")).orderBy("period")
-              .limit(MAX_AXIS_VALUES + 1).collect()]
-    if len(months) > MAX_AXIS_VALUES:
-        raise ValueError(f"the calendar has more than {MAX_AXIS_VALUES} months")
+              .select(month_label("month").alias("period")).orderBy("period").collect()]
     costs = plan_costs(inputs, _snapshot(inputs, snapshot))
     long = costs.select("farm_name", "task_id", "task_name",
                         month_label("month").alias("period"), measure)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from faena.functions import parse_week
 from faena.operators.allocation import weekly_totals
 from faena.operators.grid import kept_sku_rows
-from faena.operators.lookup import with_decoded
-from faena.plans.outputs import read_partitions, with_snapshot, write_partitions
+from faena.plans.outputs import read_partitions, write_snapshot
 from faena.session import job_dir
 from faena.sources import PlanInputs, resolve_snapshot, snapshot_rows
 
@@ -30,8 +29,7 @@ SNAPSHOT_TABLES = ("weekly_volume", "sku_weekly")
 
 def _unreadable_weeks(rows: DataFrame) -> DataFrame:
     """Source rows whose week label cannot be read, with their reason."""
-    return (with_decoded(rows, "week_label", parse_week, "_week")
-            .where(F.col("_week").isNull()).drop("_week")
+    return (rows.where(parse_week("week_label").isNull())
             .withColumn("reason", F.lit("unreadable_week")))
 
 
@@ -55,9 +53,9 @@ def volume_snapshot_load(spark: SparkSession, tables_dir: str, snapshot=None,
     chosen = resolve_snapshot(inputs.weekly_volume.select("snapshot_on"), snapshot)
     out = out_dir or job_dir(spark, "volume_snapshot_load", tables_dir)
     rows = snapshot_rows(inputs.weekly_volume, chosen)
-    write_partitions(_unreadable_weeks(rows), f"{out}/quarantine")
+    write_snapshot(_unreadable_weeks(rows), f"{out}/quarantine", chosen)
     long = weekly_totals(rows).where(F.col("week").isNotNull())
-    write_partitions(with_snapshot(long, chosen), f"{out}/long")
+    write_snapshot(long, f"{out}/long", chosen)
     return (read_partitions(spark, f"{out}/long", VOLUME_LONG_SCHEMA)
             .where(F.col("snapshot_on") == F.lit(chosen))
             .select("farm_name", "concept", "week", "volume", "rows"))
@@ -70,12 +68,12 @@ def sku_snapshot_load(spark: SparkSession, tables_dir: str, snapshot=None,
     chosen = resolve_snapshot(inputs.sku_weekly.select("snapshot_on"), snapshot)
     out = out_dir or job_dir(spark, "sku_snapshot_load", tables_dir)
     rows = snapshot_rows(inputs.sku_weekly, chosen)
-    write_partitions(_unreadable_weeks(rows), f"{out}/quarantine")
+    write_snapshot(_unreadable_weeks(rows), f"{out}/quarantine", chosen)
     long = (kept_sku_rows(rows.select("farm_name", "sku", "week_label", "units"),
                           exclude_surplus=False)
             .groupBy("farm_name", "sku", "week")
-            .agg(F.sum("units").alias("units"), F.count("*").alias("rows")))
-    write_partitions(with_snapshot(long, chosen), f"{out}/long")
+            .agg(F.sum("units").alias("units"), F.sum("rows").alias("rows")))
+    write_snapshot(long, f"{out}/long", chosen)
     return (read_partitions(spark, f"{out}/long", SKU_LONG_SCHEMA)
             .where(F.col("snapshot_on") == F.lit(chosen))
             .select("farm_name", "sku", "week", "units", "rows"))

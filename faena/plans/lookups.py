@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faena.functions import parse_month, strict_decimal
+from faena.functions import must_be_decimal, parse_month, plain_decimal
 from faena.operators import cleaning, validation
 from faena.operators.dims import ordinal
 from faena.plans.outputs import read_partitions, write_table
@@ -37,8 +37,9 @@ def uplift_rates_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uplift_rate_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uplift rates where any unreadable rate cell fails the job instead of becoming NULL."""
     p = PlanInputs(spark, tables_dir).pay_uplift
-    return p.select("uplift_group", parse_month("month_label").alias("month"),
-                    strict_decimal("uplift_rate", "uplift rate").alias("uplift_rate"))
+    return (p.where(must_be_decimal("uplift_rate", "uplift rate"))
+            .select("uplift_group", parse_month("month_label").alias("month"),
+                    plain_decimal("uplift_rate").alias("uplift_rate")))
 
 
 def sku_types_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

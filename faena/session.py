@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,6 @@ DEFAULT_CONF = {
 }
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-_LOCAL_WORK_CONF = "spark.faena.localWorkDir"
 
 
 def build_session(master: str | None = None, app_name: str = "faena",
@@ -49,26 +47,14 @@ def _conf(spark: SparkSession, key: str) -> str | None:
         return None
 
 
-def _is_local(spark: SparkSession) -> bool:
-    master = _conf(spark, "spark.master") or ""
-    return master.startswith("local")
-
-
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """Folder under the cluster's shared checkpoint location.
 
     Written tables, stream checkpoints and lineage cuts go under the folder
-    named by ``spark.checkpoint.dir``, which every executor can reach.  Only
-    a local session without that setting gets a private folder of its own;
-    on a cluster the setting is required.
+    named by ``spark.checkpoint.dir``, which every executor can reach, or
+    under the warehouse folder if that setting is missing.
     """
-    root = _conf(spark, CHECKPOINT_CONF) or _conf(spark, _LOCAL_WORK_CONF)
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="faena-work-")
-        spark.conf.set(_LOCAL_WORK_CONF, root)
+    root = _conf(spark, CHECKPOINT_CONF) or _conf(spark, "spark.sql.warehouse.dir")
     root = root.rstrip("/")
     return "/".join([root, "faena", *parts]) if parts else f"{root}/faena"
 

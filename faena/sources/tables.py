@@ -78,16 +78,9 @@ def latest_snapshots(df: DataFrame, n: int) -> list[dt.date]:
     return [r["snapshot_on"] for r in rows]
 
 
-# Most planning snapshots a job lists at once (monthly versions of a plan).
-MAX_SNAPSHOTS = 100_000
-
-
 def distinct_snapshots(df: DataFrame) -> list[dt.date]:
-    """Sorted distinct non-null ``snapshot_on`` values, checked against ``MAX_SNAPSHOTS``."""
-    rows = (df.select("snapshot_on").where(F.col("snapshot_on").isNotNull()).distinct()
-            .limit(MAX_SNAPSHOTS + 1).collect())
-    if len(rows) > MAX_SNAPSHOTS:
-        raise ValueError(f"more than {MAX_SNAPSHOTS} snapshots")
+    """Sorted distinct non-null ``snapshot_on`` values: one per planning version."""
+    rows = df.select("snapshot_on").where(F.col("snapshot_on").isNotNull()).distinct().collect()
     return sorted(r["snapshot_on"] for r in rows)
 
 

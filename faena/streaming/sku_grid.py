@@ -18,7 +18,7 @@ from faena.operators.cleaning import sku_types_clean
 from faena.operators.grid import complete_grid, kept_sku_rows, roster_farms, typed_units
 from faena.plans.outputs import read_partitions, write_partitions
 from faena.sources import PlanInputs, schema_of
-from faena.streaming.state import merge_batch, read_state
+from faena.streaming.state import merge_batch, read_state, stream_id
 
 TYPED_SCHEMA = "type string, farm_name string, week date, units double"
 GRID_SCHEMA = "type string, farm_name string, week date, units double, snapshot_on date"
@@ -32,7 +32,7 @@ def read_sku_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     return reader.parquet(folder)
 
 
-def sku_grid_batch(spark: SparkSession, tables_dir: str, out_dir: str):
+def sku_grid_batch(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint_dir: str):
     """The ``foreachBatch`` function updating the grid table of ``out_dir``."""
     inputs = PlanInputs(spark, tables_dir)
     state_path = f"{out_dir}/typed"
@@ -43,7 +43,8 @@ def sku_grid_batch(spark: SparkSession, tables_dir: str, out_dir: str):
                               sku_types_clean(inputs.sku_catalog), by=["snapshot_on"]).persist()
         try:
             snapshots = merge_batch(spark, partial, state_path, TYPED_SCHEMA,
-                                    ["type", "farm_name", "week"], ["units"], batch_id)
+                                    ["type", "farm_name", "week"], ["units"],
+                                    batch_id, stream_id(spark, checkpoint_dir))
         finally:
             partial.unpersist()
         if not snapshots:
@@ -58,7 +59,7 @@ def sku_grid_batch(spark: SparkSession, tables_dir: str, out_dir: str):
 def start_sku_grid_stream(spark: SparkSession, stream: DataFrame, tables_dir: str, out_dir: str,
                           checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream keeping ``<out_dir>/grid`` current."""
-    writer = (stream.writeStream.foreachBatch(sku_grid_batch(spark, tables_dir, out_dir))
+    writer = (stream.writeStream.foreachBatch(sku_grid_batch(spark, tables_dir, out_dir, checkpoint_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import random
 import unicodedata
 
@@ -200,20 +201,12 @@ def test_grid_is_complete_and_composite_adds_members(spark):
     assert len(comp) == 6
 
 
-def test_decoding_by_lookup_equals_decoding_per_row(spark):
-    from faena.operators.lookup import with_decoded
+def test_weekly_totals_join_all_spellings_of_a_week(spark):
     labels = ["3/2/2025", "03/02/2025", " 3/2/2025", "31/02/2024", "sem 14", None, "3/2/2025"]
-    df = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "i int, week_label string")
-    per_row = {r.i: r.week for r in df.withColumn("week", parse_week("week_label")).collect()}
-    by_lookup = with_decoded(df, "week_label", parse_week, "week")
-    assert by_lookup.columns == ["i", "week_label", "week"]
-    assert {r.i: r.week for r in by_lookup.collect()} == per_row
-    # Over the bound, the same values come from per-row decoding.
-    assert {r.i: r.week for r in with_decoded(df, "week_label", parse_week, "week",
-                                               limit=2).collect()} == per_row
-    replaced = with_decoded(df, "week_label", parse_week, "week_label")
-    assert replaced.columns == ["i", "week_label"]
-    assert {r.i: r.week_label for r in replaced.collect()} == per_row
+    df = spark.createDataFrame([("A", "CAJAS", x, 1.0) for x in labels],
+                               "farm_name string, concept string, week_label string, volume double")
+    got = {r.week: (r.volume, r.rows) for r in allocation.weekly_totals(df).collect()}
+    assert got == {dt.date(2025, 2, 3): (4.0, 4), None: (3.0, 3)}
 
 
 def test_stream_state_merges_each_batch_once(spark, tmp_path):
@@ -245,20 +238,30 @@ def test_stream_state_merges_each_batch_once(spark, tmp_path):
     assert state() == {**want, (d1, "B"): 4.0}
 
 
-def test_several_lookups_in_one_pass_equal_per_row_decoding(spark):
-    from faena.operators.lookup import Lookup, decoding, with_lookups
-    rows = [(1, "3/2/2025", "Peñón "), (2, "sem 14", "Álamo"), (3, None, None), (4, "3/2/2025", "Peñón ")]
-    df = spark.createDataFrame(rows, "i int, week_label string, farm_name string")
-    flags = spark.createDataFrame([("Álamo", True)], "_raw string, _decoded boolean")
-    want = {r.i: (r.week, r.farm, r.flag) for r in df.select(
-        "i", parse_week("week_label").alias("week"), fold_name("farm_name").alias("farm"),
-        (F.col("farm_name") == "Álamo").alias("flag")).collect()}
-    for limit in (100, 1):
-        got = with_lookups(df, [decoding(df, "week_label", parse_week, "week"),
-                                Lookup("farm_name", "flag", flags),
-                                decoding(df, "farm_name", fold_name, "farm")], limit)
-        assert got.columns == ["i", "week_label", "farm_name", "week", "flag", "farm"]
-        result = {r.i: (r.week, r.farm, r.flag) for r in got.collect()}
-        for i, (week, farm, flag) in want.items():
-            assert result[i][:2] == (week, farm)
-            assert result[i][2] == (True if flag else None)
+def test_stream_state_survives_a_stop_and_another_stream(spark, tmp_path):
+    from faena.streaming.state import merge_batch, read_state
+    path, schema, w = str(tmp_path / "state"), "farm_name string, week date, volume double", dt.date(2025, 1, 6)
+    day = dt.date(2025, 1, 1)
+
+    def merge(volume, batch_id, stream):
+        rows = spark.createDataFrame([(day, "A", w, volume)], "snapshot_on date, farm_name string, week date, volume double")
+        merge_batch(spark, rows, path, schema, ["farm_name", "week"], ["volume"], batch_id, stream)
+        return [r.volume for r in read_state(spark, path, schema, [day]).collect()]
+
+    assert merge(1.0, 0, "one") == [1.0]
+    assert merge(2.0, 1, "one") == [3.0]
+    # A merge that stops after it removed the slot it was about to write leaves the other one.
+    shutil.rmtree(tmp_path / "state" / f"snapshot_on={day}" / "slot=0")
+    assert [r.volume for r in read_state(spark, path, schema, [day]).collect()] == [3.0]
+    assert merge(4.0, 2, "one") == [7.0]
+    # A new checkpoint reads all rows again under the same batch numbers.
+    assert merge(1.0, 0, "two") == [1.0]
+    assert merge(2.0, 1, "two") == [3.0]
+
+
+def test_signs_and_numerals_fold_to_several_characters(spark):
+    names = {"Finca Ⅱ": "Finca II", "N№ 3": "NNo 3", "Lote™": "LoteTM", "ﬁnca Peñón ": "finca Penon", "Ферма": "Ферма"}
+    df = spark.createDataFrame([(n,) for n in names], "farm_name string")
+    assert {r[0]: r[1] for r in df.select("farm_name", fold_name("farm_name")).collect()} == names
+
+

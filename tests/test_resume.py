@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import shutil
+
+from pyspark.sql import functions as F
 
 from faena.plans import cost_plan_sql, history, history_sql
-from faena.sources import PlanInputs
+from faena.sources import PlanInputs, schema_of
 from tests.compare import assert_same
 
 
@@ -33,23 +36,55 @@ def test_revision_merge_reapplied_is_unchanged(spark, data_dir, tmp_path):
     assert_same(again, tables, history_sql.VOLUME_REVISION_MERGE_SQL)
 
 
-def test_batches_by_rows_respect_the_budget():
-    import datetime as dt
-    days = [dt.date(2025, m, 1) for m in range(1, 7)]
-    counts = dict(zip(days, [5, 5, 20, 1, 1, 1]))
-    batches = list(history._batches_by_rows(counts, days, 10))
-    assert batches == [days[0:2], days[2:3], days[3:6]]
-    assert [d for b in batches for d in b] == days
-    assert list(history._batches_by_rows({}, [], 10)) == []
+def _copy(spark, tables: str, folder: str) -> str:
+    """A copy of the planning tables that a test may change."""
+    for name in ("weekly_volume", "week_weights", "task_rates", "pay_uplift", "task_catalog"):
+        PlanInputs(spark, tables).table(name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
 
 
-def test_backfill_batched_by_rows(spark, data_dir, tmp_path):
-    tables = os.path.join(data_dir, "odd")
-    out = str(tmp_path / "by-rows")
+def _change(spark, tables: str, name: str, change) -> None:
+    """Replace one table of a copied folder."""
+    rows = change(PlanInputs(spark, tables).table(name)).collect()
+    path = f"{tables}/{name}.parquet"
+    shutil.rmtree(path)
+    spark.createDataFrame(rows, schema_of(name)).coalesce(1).write.parquet(path)
+
+
+def test_histories_follow_changed_inputs(spark, data_dir, tmp_path):
+    tables = _copy(spark, os.path.join(data_dir, "odd"), str(tmp_path / "tables"))
+    jobs = [(history.cost_history_backfill, cost_plan_sql.COST_HISTORY_BACKFILL_SQL),
+            (history.allocation_history, cost_plan_sql.ALLOCATION_HISTORY_SQL),
+            (history.volume_revision_merge, history_sql.VOLUME_REVISION_MERGE_SQL)]
+
+    def check():
+        for job, sql in jobs:
+            assert_same(job(spark, tables, out_dir=str(tmp_path / job.__name__)), tables, sql)
+
+    check()
     snapshots = history.volume_snapshots(PlanInputs(spark, tables))
-    assert history.backfill_costs(spark, tables, out, batch_rows=50) == snapshots
-    assert_same(history.cost_history_backfill(spark, tables, out_dir=out), tables,
-                cost_plan_sql.COST_HISTORY_BACKFILL_SQL)
+    late = F.col("snapshot_on") == snapshots[2]
+    # A late row repeats an early one, a rate changes, and the newest snapshot is withdrawn.
+    _change(spark, tables, "weekly_volume", lambda t: t.union(t.where(late).limit(1)))
+    check()
+    _change(spark, tables, "task_rates", lambda t: t.withColumn("tariff", F.col("tariff") * 2))
+    check()
+    _change(spark, tables, "weekly_volume", lambda t: t.where(F.col("snapshot_on") != snapshots[-1]))
+    check()
+    assert history.backfill_costs(spark, tables, str(tmp_path / "cost_history_backfill")) == []
+
+
+def test_corrected_labels_leave_the_quarantine(spark, data_dir, tmp_path):
+    from faena.plans import cost_plan, loads
+    tables = _copy(spark, os.path.join(data_dir, "odd"), str(tmp_path / "tables"))
+    jobs = [cost_plan.labour_cost_plan, loads.volume_snapshot_load]
+    for job in jobs:
+        job(spark, tables, out_dir=str(tmp_path / job.__name__))
+        assert spark.read.parquet(str(tmp_path / job.__name__ / "quarantine")).count() > 0
+    _change(spark, tables, "weekly_volume", lambda t: t.withColumn("week_label", F.lit("03/02/2025")))
+    for job in jobs:
+        job(spark, tables, out_dir=str(tmp_path / job.__name__))
+        assert spark.read.parquet(str(tmp_path / job.__name__ / "quarantine")).count() == 0
 
 
 def test_snapshot_load_sets_aside_unreadable_rows(spark, data_dir, tmp_path):

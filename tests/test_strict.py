@@ -29,6 +29,11 @@ def test_junk_rate_stops_the_job(spark, tmp_path, junk):
     folder = _write(spark, str(tmp_path), [("G1", "2025-01", "0.25"), ("G2", "2025-01", junk)])
     with pytest.raises(Exception, match="unreadable uplift rate"):
         lookups.uplift_rate_strict(spark, folder).collect()
+    # The check runs even if the rate itself is not read.
+    with pytest.raises(Exception, match="unreadable uplift rate"):
+        lookups.uplift_rate_strict(spark, folder).count()
+    with pytest.raises(Exception, match="unreadable uplift rate"):
+        lookups.uplift_rate_strict(spark, folder).select("uplift_group").collect()
 
 
 def test_generated_tables_with_junk_are_refused(spark, data_dir):
