@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faena.operators.allocation import allocated_sums, farm_concepts, weekly_totals
@@ -66,27 +66,34 @@ def weekly_task_quantities(weekly: DataFrame, week_weights: DataFrame, task_rate
 
     ``weekly`` has the columns of :func:`faena.operators.allocation.weekly_totals`.
     """
-    farm_tasks = farm_concepts(weekly, by).join(tasks, "concept")
-    rows = with_each(farm_tasks, calendar_months(week_weights), "month")
-
-    calendar = calendar_weights(week_weights)
-    sums = allocated_sums(weekly, calendar, by)
-    month_weights = month_weight_totals(week_weights)
     rates = (rates_clean(task_rates).withColumn("rate_found", ~F.col("conflicting"))
              .drop("conflicting", "rows", "task_name"))
-
-    rows = (rows.join(sums, [*by, "farm_name", "concept", "month"], "left")
-            .join(month_weights, "month", "left")
-            .join(rates, ["farm_name", "task_id"], "left"))
-    allocated = F.coalesce("allocated", F.lit(0.0))
-    quantity = (F.when(F.col("basis") == "volume", F.col("factor") * allocated)
-                .when(F.col("basis") == "calendar",
-                      F.coalesce("factor", F.lit(0.0)) * F.col("month_weight")))
+    rows = task_work(weekly, week_weights, tasks, by).join(rates, ["farm_name", "task_id"], "left")
     return rows.select(*by, "farm_name", "task_id", "month", "catalog_task_name", "basis",
                        "concept", "factor", "tariff", "uplift_group", "benefit_rate",
                        F.coalesce("rate_found", F.lit(False)).alias("rate_found"),
-                       allocated.alias("allocated"), "month_weight",
-                       quantity.alias("quantity"))
+                       "allocated", "month_weight", quantity().alias("quantity"))
+
+
+def task_work(weekly: DataFrame, week_weights: DataFrame, tasks: DataFrame,
+              by: Sequence[str] = ()) -> DataFrame:
+    """What drives each task, before any rate: ``allocated`` volume and ``month_weight``.
+
+    One row per task, farm with rows of its concept and calendar month.
+    """
+    farm_tasks = farm_concepts(weekly, by).join(tasks, "concept")
+    rows = with_each(farm_tasks, calendar_months(week_weights), "month")
+    sums = allocated_sums(weekly, calendar_weights(week_weights), by)
+    return (rows.join(sums, [*by, "farm_name", "concept", "month"], "left")
+            .join(month_weight_totals(week_weights), "month", "left")
+            .withColumn("allocated", F.coalesce("allocated", F.lit(0.0))))
+
+
+def quantity() -> Column:
+    """Quantity of a task from its ``factor`` and what drives it."""
+    return (F.when(F.col("basis") == "volume", F.col("factor") * F.col("allocated"))
+            .when(F.col("basis") == "calendar",
+                  F.coalesce("factor", F.lit(0.0)) * F.col("month_weight")))
 
 
 def price(quantities: DataFrame, pay_uplift: DataFrame) -> DataFrame:

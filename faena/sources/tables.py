@@ -25,6 +25,8 @@ SCHEMAS: dict[str, str] = {
                     "hectares double, opened_on date"),
     "task_rates": ("farm_name string, task_id bigint, task_name string, factor double, "
                    "tariff double, uplift_group string, benefit_rate double"),
+    "rate_versions": ("farm_name string, task_id bigint, valid_from date, factor double, "
+                      "tariff double, uplift_group string, benefit_rate double"),
     "task_catalog": ("task_id bigint, task_name string, basis string, concept string, "
                      "sku_type string, priced boolean"),
     "pay_uplift": "uplift_group string, month_label string, uplift_rate string",

@@ -29,6 +29,15 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+@pytest.mark.parametrize("job, axes", [
+    (sku_plan.type_quantity, 1), (sku_plan.sku_composite_volume, 1),
+    (sku_plan.sku_task_quantity, 2), (sku_plan.sku_type_monthly, 2)])
+def test_sku_grids_are_expanded_once_and_only_as_far_as_needed(spark, tables, job, axes):
+    """Each axis (weeks, tasks, types, months) is laid out once; no grid of all types is built to be cut down."""
+    plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Generate explode\(scalar-subquery", plan)) == axes, plan
+
+
 @pytest.fixture(scope="module")
 def tables(data_dir):
     return os.path.join(data_dir, "sf0.001")

@@ -185,7 +185,7 @@ def test_grid_is_complete_and_composite_adds_members(spark):
         [(1, "Alamo", 2, None, None, dt.date(2020, 1, 1)),
          (2, "Penon", 1, None, None, dt.date(2020, 1, 1)),
          (3, "Idle", 3, None, None, dt.date(2020, 1, 1))], schema_of("farm_roster"))
-    g = grid.type_farm_grid(sku, catalog, roster, keep_position=True)
+    g = grid.type_farm_grid(sku, catalog, roster)
     types = {r.type for r in g.select("type").distinct().collect()}
     assert types == {"EDK", "ESP", "PRE", "ORG", "nan"}
     assert g.count() == len(types) * 3 * 2
@@ -195,7 +195,8 @@ def test_grid_is_complete_and_composite_adds_members(spark):
     assert cells[("nan", "Penon", 27)] == 4.0 and cells[("PRE", "Penon", 20)] == 0.0
     assert sum(v for (t, f, _), v in cells.items() if t == "ORG") == 0.0
     comp = {(r.farm_name, r.week.day): r.units
-            for r in grid.composite_rows(g, ["EDK", "ESP", "EDK"]).collect()}
+            for r in grid.composite_rows(grid.snapshot_types(sku, catalog), grid.roster_farms(roster),
+                                         ["EDK", "ESP", "EDK"]).collect()}
     for (f, d), u in comp.items():
         assert u == cells[("EDK", f, d)] + cells[("ESP", f, d)]
     assert len(comp) == 6
