@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from faena.session import materialize
 
 BLOCK_BYTES = 4096
+#: Parts into which the rows of one group of copies can be dealt.
+GROUP_PARTS = 64
 
 
 def _named(rows: DataFrame, content: Column, hash_bits: int) -> DataFrame:
@@ -83,9 +85,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     text counts as empty.  A null doc_id gives way to any other.  Of repeated
     rows with the same doc_id, exactly one stays.
     """
-    rows = identify(docs)
-    groups = rows.groupBy("identity").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
-    return rows.join(groups, "identity").select(
+    # A group of very many copies is dealt to several tasks, each of which gets the group's result.
+    rows = identify(docs).withColumn("part", F.pmod("row", F.lit(GROUP_PARTS)).cast("int"))
+    parts = rows.groupBy("identity", "part").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("n"))
+    groups = (parts.groupBy("identity").agg(F.max("keep").alias("keep"), F.sum("n").alias("group_size"), F.collect_list("part").alias("parts"))
+              .select("identity", "keep", "group_size", F.explode("parts").alias("part")))
+    return rows.join(groups, ["identity", "part"]).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
 
