@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -141,7 +142,7 @@ class Encoder:
         return " ".join(map(self.vocabulary.tokens.__getitem__, ids))
 
 
-def _mapped(docs: DataFrame, vocabulary: Vocabulary, work, ddl: str) -> DataFrame:
+def _mapped(docs: DataFrame, vocabulary: Vocabulary, work, schema: StructType) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def apply(batches):
@@ -149,11 +150,11 @@ def _mapped(docs: DataFrame, vocabulary: Vocabulary, work, ddl: str) -> DataFram
         for batch in slices(batches, "text"):
             yield work(encoder, batch)
 
-    return docs.mapInArrow(apply, ddl)
+    return docs.mapInArrow(apply, schema)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with the token ids of its ``text`` and the text that they decode to.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = True) -> DataFrame:
+    """``docs`` with the token ids of its ``text`` and, unless ``decode`` is false, the text that they decode to.
 
     Adds ``ids`` (array of int) and ``decoded``; existing columns of these names
     are replaced.  A null or blank text has no ids and decodes to nothing.
@@ -163,10 +164,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def work(encoder: Encoder, batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = [encoder.encode(text or "") for text in batch.column("text").to_pylist()]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        flat = np.fromiter((k for each in ids for k in each), dtype=np.int32, count=int(ends[-1]))
-        return pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(map(encoder.decode, ids), pa.string())],
-            [*batch.schema.names, "ids", "decoded"])
-
-    schema = StructType([*docs.schema.fields, *StructType.fromDDL("ids array<int>, decoded string").fields])
-    return _mapped(docs, vocabulary, work, schema)
+        flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(ends[-1]))
+        added = {"ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))}
+        if decode:
+            added["decoded"] = pa.array(map(encoder.decode, ids), pa.string())
+        return pa.RecordBatch.from_arrays([*batch.columns, *added.values()], [*batch.schema.names, *added])
+
+    added = StructType.fromDDL("ids array<int>, decoded string" if decode else "ids array<int>")
+    return _mapped(docs, vocabulary, work, StructType([*docs.schema.fields, *added.fields]))

@@ -170,7 +170,9 @@ def test_encoding_equals_the_tokenizers_library(spark):
     texts = [None, "", " ", "Don't we'll", "a <|endoftext|> b<|startoftext|>", "x" * 20_000, "ΑΣ ΑΣ."]
     texts += ["".join(pick.choice(signs) for _ in range(pick.randrange(60))) for _ in range(300)]
     rows = spark.createDataFrame([(k, t, "") for k, t in enumerate(texts)], SCHEMA)
-    for r in bpe.encode_texts(rows, bpe.read_vocabulary(path)).collect():
+    vocabulary = bpe.read_vocabulary(path)
+    assert bpe.encode_texts(rows, vocabulary, decode=False).columns == [*rows.columns, "ids"]
+    for r in bpe.encode_texts(rows, vocabulary).collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert (r.ids, r.decoded) == (ids, library.decode(ids, skip_special_tokens=False)), repr(r.text)
 
