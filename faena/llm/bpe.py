@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from faena.llm.words import slices
 
-#: Words whose encoding a worker remembers at a time.
-REMEMBERED_WORDS = 200_000
+#: Words whose encoding a worker remembers at a time, and the length of the longest.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_LENGTH = 64
 _NEVER = 1 << 62
 
 
@@ -63,22 +64,29 @@ def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) ->
     n = len(symbols)
     if n < 2:
         return symbols
-    size = 1 << (n - 1).bit_length()
-    tree = [_NEVER] * (2 * size)
+    size = 1 << (n - 2).bit_length()
+    tree = [_NEVER] * (2 * size + 1)  # the last symbol starts no pair; its leaf stays as it is
     for k in range(n - 1):
         found = merges.get((symbols[k], symbols[k + 1]))
         if found:
             tree[size + k] = found[0] * n + k
     for k in range(size - 1, 0, -1):
-        tree[k] = min(tree[2 * k], tree[2 * k + 1])
+        one, two = tree[2 * k], tree[2 * k + 1]
+        tree[k] = one if one < two else two
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
 
-    def update(at: int, value: int) -> None:
-        at += size
+    def update(k: int, value: int) -> None:
+        at = size + k
+        if tree[at] == value:
+            return
         tree[at] = value
         while at > 1:
-            value = min(value, tree[at ^ 1])
+            other = tree[at ^ 1]
+            if other < value:
+                value = other
             at >>= 1
+            if tree[at] == value:  # nothing changes further up
+                return
             tree[at] = value
 
     def rank(k: int) -> int:
@@ -93,34 +101,45 @@ def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) ->
         after[k] = after[gone]
         if after[k] < n:
             before[after[k]] = k
-        if tree[size + gone] != _NEVER:
-            update(gone, _NEVER)
+        update(gone, _NEVER)
         update(k, rank(k))
         if before[k] >= 0:
             update(before[k], rank(before[k]))
     return [s for s in symbols if s >= 0]
 
 
+def _remember(known: dict[str, tuple[int, ...]], word: str, ids: tuple[int, ...]) -> None:
+    """Keep an encoding; the memory starts afresh when it is full, and long words do not enter it."""
+    if len(word) <= REMEMBERED_LENGTH:
+        if len(known) >= REMEMBERED_WORDS:
+            known.clear()
+        known[word] = ids
+
+
 class Encoder:
-    """Encodes whole texts; remembers the encoding of recent words."""
+    """Encodes whole texts; remembers the encoding of recent words and of their pieces."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.find = regex.compile(vocabulary.pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, tuple[int, ...]] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
-    def _word(self, word: str) -> list[int]:
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            data = piece.encode("utf-8")
+            ids = tuple(merge([self.vocabulary.inner[b] for b in data[:-1]] + [self.vocabulary.last[data[-1]]], self.vocabulary.merges))
+            _remember(self.pieces, piece, ids)
+        return ids
+
+    def _word(self, word: str) -> tuple[int, ...]:
         """Ids of a run of characters without blanks, which may hold several pieces."""
-        ids: list[int] = []
         # Each character is lower-cased by itself, so a final sigma stays as it is.
-        lowered = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        for piece in self.find(lowered):
-            data = piece.encode("utf-8")
-            ids += merge([self.vocabulary.inner[b] for b in data[:-1]] + [self.vocabulary.last[data[-1]]], self.vocabulary.merges)
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
-        self.known[word] = ids
+        pieces = self.find(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
+        ids = self._piece(pieces[0]) if len(pieces) == 1 else tuple(k for piece in pieces for k in self._piece(piece))
+        _remember(self.known, word, ids)
         return ids
 
     def encode(self, text: str) -> list[int]:
