@@ -90,7 +90,7 @@ def log_probabilities(counts: list[np.ndarray], states: list[np.ndarray], totals
     return np.log10(p)
 
 
-def score_texts(docs: DataFrame, order: int = 2, strength: float = 20.0) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = 3, strength: float = 20.0) -> DataFrame:
     """Score every text with a model learned from the rows marked for ``training``.
 
     ``docs`` has doc_id, text and the boolean ``training``; other columns are

@@ -199,6 +199,26 @@ def test_model_scores_add_up(spark, docs):
         assert r.score < 0
 
 
+def test_model_scores_use_two_words_of_context(spark, docs):
+    texts = [((i or 0) % 3 != 2, [*(text or "").lower().split(), None]) for i, text, _ in _rows()]
+    counts = Counter(tuple(words[k:k + n]) for training, words in texts if training for n in (1, 2, 3) for k in range(len(words) - n + 1))
+    single = [c for gram, c in counts.items() if len(gram) == 1]
+    unseen = (single.count(1) + 1) / (sum(single) + 2)
+
+    def score(words):
+        total = 0.0
+        for k, word in enumerate(words):
+            p = (1 - unseen) * counts[word,] / sum(single) if counts[word,] else unseen
+            for n in range(1, min(k, 2) + 1):
+                p = (counts[tuple(words[k - n:k + 1])] + 20 * p) / (counts[tuple(words[k - n:k])] + 20)
+            total += log10(p)
+        return total
+
+    training = docs.selectExpr("doc_id", "text", "coalesce(doc_id % 3, 0) != 2 as training")
+    got = sorted(r.score for r in ngram_model.score_texts(training).collect())
+    assert got == pytest.approx(sorted(score(words) for _, words in texts))
+
+
 def test_segments_equal_brute_force():
     import numpy as np
     pick = random.Random(5)
