@@ -14,6 +14,7 @@ from math import log10
 
 import pytest
 
+import corpus_pipeline
 from faena.llm import bpe, decontamination, exact_dedup, ngram_model, pii, quality, sharding, token_counts, toxicity
 from faena.llm.near_duplicates import boundary, drop_near_duplicates, near_duplicates, subset_count
 
@@ -190,6 +191,13 @@ def test_model_scores_add_up(spark, docs):
     for i, text, _ in _rows():
         if (i or 0) % 3 != 2:
             counts.update([*(text or "").lower().split(), None])
+def test_last_stage_decodes_what_it_encodes(spark):
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = spark.createDataFrame([(1, "Two words.", "en", "web"), (2, None, "en", "web")], "doc_id long, text string, lang string, source string")
+    rows = {r.doc_id: r for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert rows[1].decoded == bpe.Encoder(vocabulary).decode(rows[1].ids) != "" and rows[2].decoded == ""
+
+
     total, distinct = sum(counts.values()), len(counts)
     texts = {i: (text or "").lower().split() for i, text, _ in _rows()}
     for r in ngram_model.score_texts(training).collect():
