@@ -123,16 +123,17 @@ def _count_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _members(docs: DataFrame, width: int) -> DataFrame:
-    """Every document with its set's name, size and sketch."""
+    """Every document with a hash of its text, and its set's name, size and sketch."""
     def describe(batches):
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), width))
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([set_id(s) for s in sets], pa.int64()),
+                batch.column("doc_id"), batch.column("text_hash"), pa.array([set_id(s) for s in sets], pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary())], ["doc_id", "set_id", "n", "sketch"])
+                pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary())], ["doc_id", "text_hash", "set_id", "n", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, set_id long, n long, sketch binary")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(describe, "doc_id long, text_hash long, set_id long, n long, sketch binary"))
 
 
 def _postings(docs: DataFrame, width: int, percent: int, shared, small: int) -> DataFrame:
@@ -321,41 +322,53 @@ def _compare(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> Da
             .groupBy("root", "low", "high").applyInArrow(compare, "a long, b long").where("a != b"))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Component of every document: the smallest doc_id it reaches by links.
+def _with_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every document with ``first``, the document that its component starts with.
 
-    Returns doc_id, n_shingles and component_id for each row of ``docs``, which
-    needs ``doc_id`` (long) and ``text``; other columns are ignored.  A null or
-    blank text has no shingle, links with nothing and is its own component.
-    Repeated rows and equal texts share a component.  A null doc_id takes part,
-    but names a component only if no other document in it has an id.
+    That is the one of smallest doc_id, then of smallest text_hash; a null
+    doc_id comes last.  Without shingles, ``first`` is null.
     """
     spark = docs.sparkSession
     counts = _count_shingles(docs, width)
     small = boundary(counts, percent)
     members = materialize(_members(docs, width))
     sets = members.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"),
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first"))
     shared = spark.sparkContext.broadcast(np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32))
     pairs = _meetings(_postings(docs, width, percent, shared, small), percent)
     groups = components(_close_pairs(pairs, sets, percent))
     groups = groups.union(groups.select("root", "root").distinct()).toDF("set_id", "root")
-    groups = materialize(groups.join(sets.drop("sketch"), "set_id"))
+    groups = materialize(groups.join(sets.drop("sketch", "first"), "set_id"))
     roots = components(_compare(docs, groups, width, percent))
-    named = (sets.select("set_id", "doc_id").join(roots.toDF("set_id", "root"), "set_id", "left")
+    named = (sets.select("set_id", "first").join(roots.toDF("set_id", "root"), "set_id", "left")
              .withColumn("root", F.coalesce("root", "set_id")))
-    lowest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(lowest, "root").select("set_id", "component_id")
-    return (members.select("doc_id", "set_id", F.col("n").alias("n_shingles"))
-            .join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    lowest = named.groupBy("root").agg(F.min("first").alias("first"))
+    named = named.select("set_id", "root").join(lowest, "root").select("set_id", "first")
+    return (members.select("doc_id", "text_hash", "set_id", F.col("n").alias("n_shingles"))
+            .join(named, "set_id", "left"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Component of every document: the smallest doc_id it reaches by links.
+
+    Returns doc_id, n_shingles and component_id for each row of ``docs``, which
+    needs ``doc_id`` (long) and ``text``; other columns are ignored.  A null or
+    blank text has no shingle, links with nothing and is its own component.
+    Repeated rows and equal texts share a component.  A null doc_id takes part,
+    but names a component only if no other document in it has an id.
+    """
+    return _with_first(docs, width, percent).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the rows that have a near duplicate of smaller doc_id in their component.
+    """``docs`` with one document of each component: that of smallest doc_id, a null one coming last.
 
-    Blank texts, and rows that repeat the doc_id of one that stays, are kept.
+    Among different texts of that doc_id a hash of the text decides.  Blank
+    texts, and rows that repeat both doc_id and text of one that stays, are kept.
     """
-    gone = (near_duplicates(docs, width, percent).where("n_shingles > 0 and doc_id != component_id")
-            .select(F.col("doc_id")).distinct())
-    return docs.join(gone, "doc_id", "left_anti")
+    gone = (_with_first(docs, width, percent)
+            .where("n_shingles > 0 and not (doc_id <=> first.doc_id and text_hash = first.text_hash)")
+            .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct())
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_hash"]), "left_anti")

@@ -89,6 +89,19 @@ def test_near_duplicates_leave_one_of_each_component(docs, empty):
     assert near_duplicates(empty).collect() == []
 
 
+def test_near_duplicates_tell_rows_of_one_or_no_id_apart(spark):
+    # Made-up rows: two texts share the id 2, and some have none.
+    copy, other = _words(1, 100), _words(2, 100)
+    near = lambda words, k: " ".join([*words[:-1], f"x{k}"])
+    rows = [(1, near(copy, 0)), (2, near(copy, 1)), (2, " ".join(_words(3, 100))), (2, ""), (2, None), (None, near(copy, 2)),
+            (None, near(other, 0)), (None, near(other, 1)), (None, " "), (5, near(_words(4, 100), 0)), (5, near(_words(4, 100), 1))]
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    for stays in (0, 2, 3, 4, 8):
+        assert kept.count(rows[stays]) == 1
+    assert rows[1] not in kept and rows[5] not in kept
+    assert sum(r in kept for r in rows[6:8]) == sum(r in kept for r in rows[9:]) == 1 and len(kept) == 7
+
+
 def test_boundary_grows_with_the_cost_of_lists():
     import numpy as np
     even, skewed = np.full(1000, 5), np.full(1000, 5)
