@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from faena.llm.words import SPACED, hashed_words, slices, utf8
 
-#: Labelled documents that a fit uses at most, and the lines of the longest among them.
+#: Labelled documents that a fit uses at most.
 FIT_DOCUMENTS = 4000
-FIT_LINES = 64
 
 _SIGNS = np.zeros(256)
 _SIGNS[33:48] = _SIGNS[58:65] = _SIGNS[91:97] = _SIGNS[123:127] = 1
@@ -134,13 +133,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, documents: int = FIT_DOCU
     """Fit the chain on labelled texts.
 
     ``labels`` has doc_id and ``quality`` (0 or 1).  At most ``documents`` of
-    its rows are used, chosen by a hash of their id, and of those the texts of
-    at most ``FIT_LINES`` lines.  The
-    result is None if there is no labelled text.
+    its rows are used, chosen by a hash of their id, whatever the length of
+    their texts.  The result is None if there is no labelled text.
     """
     sample = labels.select("doc_id", "quality").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents)
     chosen = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-              .where(F.length(F.regexp_replace("text", "[^\n]+", "")) < FIT_LINES)
               .orderBy(F.xxhash64("doc_id"), "text").limit(documents).toArrow())
     if not chosen.num_rows:
         return None

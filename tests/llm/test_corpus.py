@@ -191,6 +191,13 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert (r.ids, r.decoded) == (ids, library.decode(ids, skip_special_tokens=False)), repr(r.text)
 
 
+def test_last_stage_decodes_what_it_encodes(spark):
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = spark.createDataFrame([(1, "Two words.", "en", "web"), (2, None, "en", "web")], "doc_id long, text string, lang string, source string")
+    rows = {r.doc_id: r for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert rows[1].decoded == bpe.Encoder(vocabulary).decode(rows[1].ids) != "" and rows[2].decoded == ""
+
+
 def test_context_limits_equal_direct_sums(spark):
     lengths = [0, 0, 3, 3, 5, 2000, 5000]
     report = token_counts.length_report(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()
@@ -204,13 +211,6 @@ def test_model_scores_add_up(spark, docs):
     for i, text, _ in _rows():
         if (i or 0) % 3 != 2:
             counts.update([*(text or "").lower().split(), None])
-def test_last_stage_decodes_what_it_encodes(spark):
-    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    docs = spark.createDataFrame([(1, "Two words.", "en", "web"), (2, None, "en", "web")], "doc_id long, text string, lang string, source string")
-    rows = {r.doc_id: r for r in corpus_pipeline.encode(spark, docs, "").collect()}
-    assert rows[1].decoded == bpe.Encoder(vocabulary).decode(rows[1].ids) != "" and rows[2].decoded == ""
-
-
     total, distinct = sum(counts.values()), len(counts)
     texts = {i: (text or "").lower().split() for i, text, _ in _rows()}
     for r in ngram_model.score_texts(training).collect():
@@ -252,6 +252,13 @@ def test_segments_equal_brute_force():
         assert all(b <= c for (_, _, b), (_, c, _) in zip(found, found[1:]))
 
 
+def test_quality_learns_from_long_texts(spark):
+    # Made-up texts of 100 lines; lines of signs are of low quality.
+    docs = spark.createDataFrame([(k, "\n".join(w + "##" * (k % 2) for w in _words(k, 100)), "") for k in range(40)], SCHEMA)
+    chain = quality.fit_quality(docs, docs.selectExpr("doc_id", "int(1 - doc_id % 2) as quality"))
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in quality.score_quality(docs, chain).collect())
+
+
 def test_classifiers_tell_held_out_texts_apart(spark, empty):
     # "vile" and "grim" are stand-ins for toxic words; lines of signs are of low quality.
     rows, labels = [], []
