@@ -46,10 +46,7 @@ def fold_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
     to several characters.
     """
     source, target, removed, expansions = [], [], [], []
-    for cp in range(sys.maxunicode + 1):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
+    for ch in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
         decomposed = unicodedata.normalize("NFKD", ch)
         if decomposed == ch:
             continue
@@ -77,8 +74,9 @@ def fold_name(col: Column | str) -> Column:
     """Folded farm key: compatibility decomposition, marks dropped, trimmed."""
     c = F.col(col) if isinstance(col, str) else col
     source, target, removed, expansions = fold_tables()
-    # Few names hold a character that expands; only those are taken apart.
-    table = F.create_map(*(F.lit(x) for pair in expansions for x in pair))
+    # Few names hold a character that expands; only those are taken apart.  One
+    # literal holds the whole map, which is read once while the query is planned.
+    table = F.str_to_map(F.lit("\x02".join(map("\x01".join, expansions))), F.lit("\x02"), F.lit("\x01"))
     letters = F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(table, ch), ch))
     c = F.when(c.rlike("[" + "".join(ch for ch, _ in expansions) + "]"), F.array_join(letters, "")).otherwise(c)
     c = F.translate(c, source + removed, target)
