@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faena.llm import bpe, decontamination, exact_dedup, ngram_model, pii, quality, sharding, token_counts, toxicity
+from faena.llm import bpe, decontamination, exact_dedup, ngram_model, pii, quality, search, sharding, token_counts, toxicity
 from faena.llm.near_duplicates import near_duplicates
 
 
@@ -117,3 +117,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text", (_remainder(7) != 2).alias("training"))
     return ngram_model.score_texts(docs).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by shared terms."""
+    return search.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
