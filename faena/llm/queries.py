@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faena.llm import bpe, decontamination, exact_dedup, ngram_model, pii, quality, search, sharding, token_counts, toxicity
+from faena.llm import bpe, conversation_trie, decontamination, exact_dedup, ngram_model, pii, quality, search, sharding, token_counts, toxicity
 from faena.llm.near_duplicates import near_duplicates
 
 
@@ -122,3 +122,18 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by shared terms."""
     return search.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What conversations with common openings share, by beginning.
+
+    Each conversation first takes over up to five turns of the one whose id ends
+    its hundred, in place of its own, as chats that continue a common template do.
+    """
+    own = conversation_trie.turn_codes(_table(spark, sf_dir, "conversations"))
+    opening = own.where("conv_id % 100 = 0").select(F.col("conv_id").alias("lead"), F.slice("path", 1, 5).alias("opening"))
+    taken = (F.crc32(F.encode(F.col("conv_id").cast("string"), "UTF-8")) % 6).cast("int")
+    rebuilt = own.join(opening, F.col("conv_id") - F.col("conv_id") % 100 == F.col("lead"), "left").select(
+        "conv_id", F.concat(F.coalesce(F.slice("opening", 1, taken), F.slice("path", 1, 0)),
+                            F.slice("path", taken + 1, F.size("path"))).alias("path"))
+    return conversation_trie.prefix_nodes(rebuilt)
