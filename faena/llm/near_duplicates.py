@@ -10,10 +10,9 @@ link when ``100 * |A and B| >= percent * |A or B|``.
 * The boundary between both is the set size up to which enumerating subsets
   costs no more than scanning the lists.
 
-Pairs from short lists are dropped early if a parity sketch proves them too
-different.  Long lists give one link per document, which only says that their
-documents must be compared together.  What remains connected is compared
-exactly, in blocks of bounded size, by scanning the inverted lists of the block.
+The members of a list are connected unless parity sketches prove them too
+different.  What is connected is compared exactly, in blocks of bounded size,
+by scanning the inverted lists of the block.
 """
 
 from __future__ import annotations
@@ -28,18 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faena.llm.graph import components
+from faena.llm.linking import POSTING, candidate_edges, candidate_lists, exact_links, forest, posting_batch, with_totals
 from faena.llm.words import SPACED, hashed_runs, hashed_words, mix, slices, utf8
 from faena.session import materialize
 
 #: Counters that estimate how common a shingle is; their number is fixed.
 COUNTERS = 1 << 19
-#: Lists of more documents than this are not expanded into pairs.
-LONG_LIST = 32
-#: Shingles and sets of one side of a block that is compared in one task.
-BLOCK_SHINGLES = 1 << 20
-BLOCK_SETS = 2048
-#: Filter bits that tell which sets the comparison needs.
-FILTER = 1 << 20
+#: Most bits of a sketch.
+SKETCH_BITS = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -61,19 +56,42 @@ def set_id(shingles: np.ndarray) -> int:
     return int(total.view(np.int64))
 
 
+def named_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    for shingles in shingle_sets(texts, width):
+        yield set_id(shingles), shingles
+
+
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """One parity bit for each group of shingles; as many bits as shingles, as a power of two."""
-    bits = max(64, 1 << int(len(shingles) - 1).bit_length())
+    bits = min(SKETCH_BITS, max(64, 1 << int(len(shingles) - 1).bit_length()))
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little")
 
 
-def least_difference(a: bytes, b: bytes) -> int:
-    """Lower bound of the number of shingles that only one of two sketched sets has."""
-    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    if len(x) < len(y):
-        y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
-    return int(np.bitwise_count(x ^ y).sum())
+def may_link(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Edges between sets unless their sizes or sketches rule a link out.
+
+    Groups of shingles in which only one of two sets has an odd number count
+    from below how many shingles only one of them has.
+    """
+    order = np.argsort(sizes, kind="stable")
+    grown = 100 * sizes[order[:-1]] < percent * sizes[order[1:]]
+    edges = []
+    for part in np.split(order, np.flatnonzero(grown) + 1):
+        if len(part) < 2:
+            continue
+        width = min(len(sketches[k]) for k in part)
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[k], np.uint8).reshape(-1, width), axis=0) for k in part])
+        n = sizes[part]
+
+        def close(k: int, rest: np.ndarray) -> np.ndarray:
+            # |A xor B| <= (100 - percent) / (100 + percent) * (|A| + |B|) for linked sets
+            apart = np.bitwise_count(folded[rest] ^ folded[k]).sum(axis=1, dtype=np.int64)
+            return ((100 * np.minimum(n[rest], n[k]) >= percent * np.maximum(n[rest], n[k]))
+                    & (apart * (100 + percent) <= (100 - percent) * (n[rest] + n[k])))
+
+        edges += [(int(part[a]), int(part[b])) for a, b in forest(len(part), close)]
+    return edges
 
 
 def list_length(size: int, percent: int) -> int:
@@ -137,20 +155,15 @@ def _members(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _postings(docs: DataFrame, width: int, percent: int, shared, small: int) -> DataFrame:
-    """Keys under which a set can meet the sets it links with: (key, set_id, n, heavy).
-
-    Within a batch, a key of very many sets keeps one of them; the others are
-    tied to it by a key of their own, marked as heavy.
-    """
+    """Keys under which a set can meet the sets it links with."""
     def post(batches):
         counts = shared.value
         for batch in slices(batches, "text"):
-            keys, owners, seen = [], [], {}
-            for s in shingle_sets(batch.column("text"), width):
-                name = set_id(s)
+            keys, owners, seen = [], [], set()
+            for name, s in named_sets(batch.column("text"), width):
                 if not len(s) or name in seen:
                     continue
-                seen[name] = len(s)
+                seen.add(name)
                 if len(s) <= small:
                     subsets = [set_id(np.delete(s, gone)) for k in range(list_length(len(s), percent))
                                for gone in combinations(range(len(s)), k)]
@@ -160,166 +173,10 @@ def _postings(docs: DataFrame, width: int, percent: int, shared, small: int) ->
                     rare = np.lexsort((s, counts[_counter(s)]))[:list_length(len(s), percent)]
                     keys.append(s[rare])
                     owners.append(np.full(len(rare), name))
-            if not keys:
-                continue
-            keys, owners = np.concatenate(keys), np.concatenate(owners)
-            order = np.lexsort((owners, keys))
-            keys, owners = keys[order], owners[order]
-            begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            length = np.diff(np.append(begin, len(keys)))
-            long = np.repeat(length > LONG_LIST, length)
-            head = np.repeat(owners[begin], length)
-            first = np.zeros(len(keys), dtype=bool)
-            first[begin] = True
-            ties = np.unique(np.stack([head[long & ~first], owners[long & ~first]], axis=1), axis=0)
-            tie_keys = mix(ties[:, 0].view(np.uint64) * np.uint64(3) + ties[:, 1].view(np.uint64)) if len(ties) else keys[:0]
-            keep = ~long | first
-            owners = np.concatenate([owners[keep], ties[:, 0], ties[:, 1]])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([keys[keep], tie_keys, tie_keys]).view(np.int64)), pa.array(owners),
-                pa.array(list(map(seen.__getitem__, owners.tolist())), pa.int32()),
-                pa.array(np.concatenate([long[keep], np.ones(2 * len(ties), dtype=bool)]))], ["key", "set_id", "n", "heavy"])
+            if keys:
+                yield posting_batch(np.concatenate(keys), np.concatenate(owners))
 
-    return docs.select("text").mapInArrow(post, "key long, set_id long, n int, heavy boolean")
-
-
-def _meetings(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets under a common key: all of a short list, or each with the first of a long one.
-
-    Pairs of a short list are left out if their sizes alone rule a link out.
-    """
-    def meet(batches):
-        key, members, sizes, heavy = None, [], [], False
-
-        def pairs():
-            if heavy or len(members) > LONG_LIST:
-                return [(members[0], x, True) for x in members[1:]]
-            return [(x, y, False) for (x, n), (y, m) in combinations(zip(members, sizes), 2)
-                    if 100 * min(n, m) >= percent * max(n, m)]
-
-        def batch_of(found):
-            a, b, h = zip(*found)
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(h)], ["a", "b", "heavy"])
-
-        out: set = set()
-        for batch in batches:
-            keys = batch.column("key").to_numpy()
-            same = np.zeros(len(keys) + 1, dtype=bool)
-            same[1:-1] = keys[1:] == keys[:-1]
-            same[0] = len(keys) > 0 and keys[0] == key
-            if not len(keys):
-                continue
-            # Rows whose key stands alone inside the batch meet nobody.
-            alone = ~same[:-1] & ~same[1:]
-            alone[-1] = False
-            rows = np.flatnonzero(~alone)
-            rest = (batch.column(c).to_numpy(zero_copy_only=False)[rows].tolist() for c in ("set_id", "n", "heavy"))
-            for k, owner, n, flag in zip(keys[rows].tolist(), *rest):
-                if k != key:
-                    out.update(pairs())
-                    key, members, sizes, heavy = k, [], [], False
-                heavy |= flag
-                if not members or members[-1] != owner:
-                    members.append(owner)
-                    sizes.append(n)
-                if len(members) > 4 * LONG_LIST:  # a long list is passed on piece by piece
-                    out.update(pairs())
-                    members, sizes, heavy = members[:1], sizes[:1], True
-                if len(out) > 100_000:
-                    yield batch_of(out)
-                    out = set()
-        out.update(pairs())
-        if out:
-            yield batch_of(out)
-
-    return (postings.repartition("key").sortWithinPartitions("key", "set_id")
-            .mapInArrow(meet, "a long, b long, heavy boolean"))
-
-
-def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that must be compared: all heavy ones, and others unless their sketches rule a link out."""
-    def sift(batches):
-        for batch in batches:
-            keep = []
-            for heavy, n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("heavy", "n", "m", "x", "y"))):
-                # |A xor B| <= (100 - percent) / (100 + percent) * (|A| + |B|) for linked sets
-                keep.append(heavy or (100 * min(n, m) >= percent * max(n, m)
-                                      and least_difference(x, y) * (100 + percent) <= (100 - percent) * (n + m)))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    one = sets.select(F.col("set_id").alias("a"), "n", F.col("sketch").alias("x"))
-    two = sets.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("y"))
-    return (pairs.groupBy("a", "b").agg(F.max("heavy").alias("heavy")).join(one, "a").join(two, "b")
-            .select("a", "b", "heavy", "n", "m", "x", "y").mapInArrow(sift, "a long, b long"))
-
-
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Number of the first set that each set is connected to by links."""
-    sizes = np.array([len(s) for s in sets])
-    shingles, column, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    shared = df[column] > 1
-    number = np.cumsum(df > 1) - 1
-    column, row = number[column[shared]], row[shared]
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    step = max(64, (1 << 23) // len(sets))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-        a, b = np.searchsorted(column, [low, low + step])
-        lists = np.zeros((len(sets), step), dtype=np.float32)
-        lists[row[a:b], column[a:b] - low] = 1
-        common += lists @ lists.T
-    link = np.stack([c.astype(np.int64) * (100 + percent) >= percent * (sizes + n) for c, n in zip(common, sizes)])
-    first = np.full(len(sets), -1)
-    for k in range(len(sets)):
-        if first[k] < 0:
-            new = np.array([k])
-            while len(new):
-                first[new] = k
-                new = np.flatnonzero(link[new].any(axis=0) & (first < 0))
-    return first
-
-
-def _compare(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Exact links within each group, as (a, b) rows that connect what is linked.
-
-    ``groups`` has set_id, doc_id (whose text holds the set), n and root.  A
-    group of many shingles is cut into parts, and each two parts meet in one
-    task, so no task holds more than two parts.
-    """
-    spark = docs.sparkSession
-    wanted = np.zeros(FILTER, dtype=bool)
-    wanted[groups.select((F.col("set_id").bitwiseAND(FILTER - 1)).cast("int").alias("k")).distinct().toArrow()["k"].to_numpy()] = True
-    shared = spark.sparkContext.broadcast(np.packbits(wanted))
-
-    def ship(batches):
-        keep = np.unpackbits(shared.value)
-        for batch in slices(batches, "text"):
-            rows, names, sets = [], [], []
-            for k, s in enumerate(shingle_sets(batch.column("text"), width)):
-                if len(s) and keep[(name := set_id(s)) & (FILTER - 1)]:
-                    rows.append(k)
-                    names.append(name)
-                    sets.append(s.tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                                              pa.array(names, pa.int64()), pa.array(sets, pa.binary())], ["doc_id", "set_id", "shingles"])
-
-    def compare(group: pa.Table) -> pa.Table:
-        names = group["set_id"].to_numpy()
-        _, once = np.unique(names, return_index=True)
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in group["shingles"].take(pa.array(once))]
-        first = linked(sets, percent)
-        return pa.table({"a": names[once], "b": names[once][first]})
-
-    shipped = docs.select("doc_id", "text").mapInArrow(ship, "doc_id long, set_id long, shingles binary")
-    totals = groups.groupBy("root").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("parts"))
-    dealt = groups.join(totals, "root").withColumn("part", F.expr("cast(pmod(xxhash64(set_id), parts) as int)"))
-    dealt = dealt.select("set_id", "doc_id", "root", "part", F.explode(F.expr("sequence(0, parts - 1)")).alias("other"))
-    dealt = dealt.withColumnsRenamed({"set_id": "wanted_id", "doc_id": "wanted_doc"})
-    return (shipped.join(dealt, (F.col("set_id") == F.col("wanted_id")) & F.col("doc_id").eqNullSafe(F.col("wanted_doc")))
-            .select("set_id", "shingles", "root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-            .groupBy("root", "low", "high").applyInArrow(compare, "a long, b long").where("a != b"))
+    return docs.select("text").mapInArrow(post, POSTING)
 
 
 def _with_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -336,15 +193,21 @@ def _with_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"),
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first"))
     shared = spark.sparkContext.broadcast(np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32))
-    pairs = _meetings(_postings(docs, width, percent, shared, small), percent)
-    groups = components(_close_pairs(pairs, sets, percent))
+    lists = candidate_lists(_postings(docs, width, percent, shared, small))
+    edges = candidate_edges(lists, sets.select("set_id", "n", "sketch"), lambda rows: may_link(
+        rows.column("n").to_numpy(), rows.column("sketch").to_pylist(), percent))
+    return first_of_component(docs, members, sets, edges, width, percent)
+
+
+def first_of_component(docs: DataFrame, members: DataFrame, sets: DataFrame, edges: DataFrame, width: int, percent: int) -> DataFrame:
+    """``members`` with the first document of their component, given edges that connect all sets that may link."""
+    groups = components(edges)
     groups = groups.union(groups.select("root", "root").distinct()).toDF("set_id", "root")
-    groups = materialize(groups.join(sets.drop("sketch", "first"), "set_id"))
-    roots = components(_compare(docs, groups, width, percent))
+    groups = materialize(groups.join(sets.select("set_id", "doc_id", "n"), "set_id"))
+    roots = components(exact_links(docs, groups, lambda texts: named_sets(texts, width), percent))
     named = (sets.select("set_id", "first").join(roots.toDF("set_id", "root"), "set_id", "left")
-             .withColumn("root", F.coalesce("root", "set_id")))
-    lowest = named.groupBy("root").agg(F.min("first").alias("first"))
-    named = named.select("set_id", "root").join(lowest, "root").select("set_id", "first")
+             .withColumn("root", F.coalesce("root", "set_id")).withColumnRenamed("first", "own"))
+    named = with_totals(named, "root", "set_id", {"first": (F.min, F.col("own"))}).select("set_id", "first")
     return (members.select("doc_id", "text_hash", "set_id", F.col("n").alias("n_shingles"))
             .join(named, "set_id", "left"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faena.llm import bpe, conversation_trie, decontamination, exact_dedup, ngram_model, pii, quality, search, sharding, token_counts, toxicity
+from faena.llm.minhash import minhash_duplicates
 from faena.llm.near_duplicates import near_duplicates
 
 
@@ -137,3 +138,8 @@ def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
         "conv_id", F.concat(F.coalesce(F.slice("opening", 1, taken), F.slice("path", 1, 0)),
                             F.slice("path", taken + 1, F.size("path"))).alias("path"))
     return conversation_trie.prefix_nodes(rebuilt)
+
+
+def minhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Components of documents whose sets of five-word shingles are at least 85 % alike, found by MinHash."""
+    return minhash_duplicates(_table(spark, sf_dir, "documents"), width=5, percent=85)

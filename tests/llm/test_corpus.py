@@ -15,7 +15,7 @@ from math import log10
 import pytest
 
 import corpus_pipeline
-from faena.llm import bpe, decontamination, exact_dedup, ngram_model, pii, quality, sharding, token_counts, toxicity
+from faena.llm import bpe, decontamination, exact_dedup, linking, minhash, ngram_model, pii, quality, sharding, token_counts, toxicity
 from faena.llm.near_duplicates import boundary, drop_near_duplicates, near_duplicates, subset_count
 
 SCHEMA = "doc_id long, text string, shard string"
@@ -82,6 +82,50 @@ def test_near_duplicate_components_equal_brute_force(docs, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(width, percent)
 
 
+@pytest.mark.parametrize("width,percent", [(5, 85), (2, 80)])
+def test_minhash_components_equal_brute_force(docs, empty, width, percent):
+    got = minhash.minhash_duplicates(docs, width, percent).collect()
+    assert len(got) == len(_rows())
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(width, percent)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
+    assert minhash.minhash_duplicates(empty).collect() == []
+
+
+def test_candidates_are_dropped_by_their_posterior():
+    import numpy as np
+    pick = np.random.default_rng(1)
+    base = pick.integers(0, 1 << 63, 2000).astype(np.uint64)
+    sets = [base, np.append(base[:1900], base[:100] + np.uint64(1)), np.append(base[:1000], base[1000:] + np.uint64(1))]
+    found = minhash.signatures([np.sort(s) for s in sets])
+    # Similarities are 0.90, 0.33 and, of the last two, 0.33.
+    assert abs((found[0] == found[1]).mean() - 0.905) < 0.1 and abs((found[0] == found[2]).mean() - 1 / 3) < 0.15
+    assert minhash.may_link(found, 85) == [(0, 1)]
+    least = minhash.least_agreements(85)
+    assert list(least) == sorted(least) and 0 < least[0] < 0.85 * minhash.BATCH
+
+
+def test_long_lists_lose_no_link(spark, docs, monkeypatch):
+    # Lists and groups come in pieces.
+    monkeypatch.setattr(linking, "PIECE", 3)
+    monkeypatch.setattr(linking, "BLOCK_SETS", 5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        for found in (near_duplicates(docs, 4, 85), minhash.minhash_duplicates(docs, 4, 85)):
+            assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _components(4, 85)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_a_key_of_many_sets_is_thinned_out():
+    import numpy as np
+    keys, owners = np.repeat(np.array([7, 8, 9], dtype=np.uint64), [100, 2, 1]), np.append(np.arange(100), [1, 2, 3])
+    lists: dict = {}
+    for row in linking.posting_batch(keys, owners).to_pylist():
+        lists.setdefault((row["key"], row["tied"]), []).append(row["set_id"])
+    assert lists.pop((7, False)) == [0] and lists.pop((8, False)) == [1, 2] and lists.pop((9, False)) == [3]
+    assert sorted(lists.values()) == [[0, k] for k in range(1, 100)]
+
+
 def test_near_duplicates_leave_one_of_each_component(docs, empty):
     kept = [r.doc_id for r in drop_near_duplicates(docs, 4, 85).collect()]
     want = _components(4, 85)
