@@ -1,9 +1,9 @@
 """Benchmark decontamination by searching suffix arrays of the training texts.
 
 Each batch of documents becomes one suffix array over its words.  Every suffix
-of every benchmark item is binary-searched in it, which yields all places where
-a window of the item occurs word for word.  Windows that follow each other in
-both texts join into the longest verbatim matches.
+of every benchmark item is binary-searched in it, each different one once, which
+yields all places where a window of an item occurs word for word.  Windows that
+follow each other in the document join into the longest matches.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ BLOCK_BYTES = 8 << 20
 
 
 class Windows(NamedTuple):
-    """Windows of benchmark items, one per row and sorted by nothing in particular."""
+    """The different windows of benchmark items."""
 
     words: np.ndarray  # hashes, padded with 0 after a short item's end
     length: np.ndarray
-    item: np.ndarray  # row of the item in ``names``
-    at: np.ndarray  # first word within the item
+    items: np.ndarray  # rows of the items that hold each window, window after window
+    first: np.ndarray  # where the items of each window begin
     names: list[str]
 
 
@@ -44,7 +44,21 @@ def item_windows(names: list[str], texts: pa.Array, width: int) -> Windows:
     padded = np.concatenate([words, np.zeros(width, dtype=np.uint64)])
     table = padded[(first[:-1][item] + at)[:, None] + np.arange(width)]
     table[np.arange(width) >= length[:, None]] = 0
-    return Windows(table, length, item, at, names)
+    _, once, window = np.unique(table, axis=0, return_index=True, return_inverse=True)
+    pairs = np.unique(np.stack([window.ravel(), item], axis=1), axis=0)
+    return Windows(table[once], length[once], pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(len(once) + 1)), names)
+
+
+def stretches(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of the same group joined where they touch or overlap, by group and start."""
+    order = np.lexsort((start, group))
+    group, start, end = group[order], start[order], end[order]
+    shift = group * (end.max(initial=0) + 1)
+    far = np.maximum.accumulate(end + shift) - shift
+    fresh = np.ones(len(group), dtype=bool)
+    fresh[1:] = (group[1:] != group[:-1]) | (start[1:] > far[:-1])
+    heads = np.flatnonzero(fresh)
+    return group[heads], start[heads], far[np.append(heads[1:], len(group))[:len(heads)] - 1]
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -85,45 +99,50 @@ def verbatim_matches(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, lis
     words, first, _ = hashed_words(*utf8(texts), ALPHANUMERIC)
     counts = np.diff(first)
     matches: list[list[tuple[int, int, int]]] = [[] for _ in counts]
-    if not len(words) or not len(windows.item):
+    if not len(words) or not len(windows.length):
         return counts, matches
     # A 0 after each text keeps matches within it.
-    shift = np.arange(len(counts))
+    begin = first[:-1] + np.arange(len(counts))
     joined = np.insert(words, first[1:], 0)
     low, high = search(joined, (suffixes := suffix_array(joined, windows.words.shape[1])), windows)
     times = high - low
     if not times.any():
         return counts, matches
-    which = np.repeat(np.arange(len(times)), times)
-    place = suffixes[np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(which))]
-    item, length, diagonal = windows.item[which], windows.length[which], place - windows.at[which]
-    order = np.lexsort((place, diagonal, item))
-    item, length, diagonal, place = item[order], length[order], diagonal[order], place[order]
-    fresh = np.ones(len(place), dtype=bool)
-    fresh[1:] = (item[1:] != item[:-1]) | (diagonal[1:] != diagonal[:-1]) | (place[1:] > place[:-1] + length[:-1])
-    heads = np.flatnonzero(fresh)
-    tails = np.append(heads[1:], len(place)) - 1
-    text = np.searchsorted(first[:-1] + shift, place[heads], side="right") - 1
-    start = place[heads] - (first[:-1] + shift)[text]
-    for t, i, a, n in zip(text.tolist(), item[heads].tolist(), start.tolist(),
-                          (place[tails] + length[tails] - place[heads]).tolist()):
-        matches[t].append((i, a, a + n))
+    window = np.repeat(np.arange(len(times)), times)
+    place = suffixes[np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(window))]
+    # Repeats of a window join before its items are listed, so a text that repeats itself gives few ranges.
+    window, start, end = stretches(window, place, place + windows.length[window])
+    holders = np.diff(windows.first)[window]
+    item = windows.items[np.repeat(windows.first[window] - np.cumsum(holders) + holders, holders) + np.arange(holders.sum())]
+    item, start, end = stretches(item, np.repeat(start, holders), np.repeat(end, holders))
+    text = np.searchsorted(begin, start, side="right") - 1
+    for t, i, a, b in zip(text.tolist(), item.tolist(), (start - begin[text]).tolist(), (end - begin[text]).tolist()):
+        matches[t].append((i, a, b))
     return counts, matches
 
 
+def covered(ranges: list[tuple[int, int]]) -> int:
+    """How many words lie in any of the ranges."""
+    total = reached = 0
+    for a, b in sorted(ranges):
+        total += max(0, b - max(a, reached))
+        reached = max(reached, b)
+    return total
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, share: int = 20) -> DataFrame:
     """``docs`` with what it repeats of the benchmark.
 
-    ``benchmark`` has ``item_id`` and ``text``.  Adds n_words; n_hit, the words
-    inside any matched window; ``matches`` (item_id as text, first and end word)
-    and ``contaminated``: there is a hit, and at least one word in ``share`` is
-    hit.  Existing columns of these names are replaced.  Null or blank texts have no words and match
+    ``benchmark`` has ``item_id`` and ``text``.  Adds n_words; ``matches``, the
+    longest stretches of which every word lies in a window of one item (item_id
+    as text, first and end word); n_hit, the words inside any of them; and
+    ``contaminated``: there is a hit, and at least one word in ``share`` is hit.  Existing columns of these names are replaced.  Null or blank texts have no words and match
     nothing.  Items are searched for in blocks of bounded size, one pass each.
     """
     found = docs.drop("n_words", "n_hit", "matches", "contaminated")
     kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     schema = StructType([*found.schema.fields, *StructType.fromDDL(
-        "n_words long, matches array<struct<item_id: string, start: int, end: int>>").fields])
+        "n_words long, n_hit long, matches array<struct<item_id: string, start: int, end: int>>").fields])
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
@@ -140,10 +159,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, s
                 columns = batch.columns
                 if earlier:
                     rows = [old + new for old, new in zip(columns[-1].to_pylist(), rows)]
-                    columns = columns[:-2]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(rows, kind)], schema.names)
+                    columns = columns[:-3]
+                hit = [covered([(m["start"], m["end"]) for m in own]) for own in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(counts, pa.int64()), pa.array(hit, pa.int64()), pa.array(rows, kind)], schema.names)
 
         found = (materialize(found) if block else found).mapInArrow(look, schema)
-    hit = F.expr("size(array_distinct(flatten(transform(matches, m -> sequence(m.start, m.end - 1)))))").cast("long")
-    return (found.withColumn("n_hit", F.when(F.size("matches") == 0, F.lit(0).cast("long")).otherwise(hit))
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * share >= F.col("n_words"))))
+    return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * share >= F.col("n_words")))

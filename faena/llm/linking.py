@@ -159,32 +159,26 @@ def candidate_edges(lists: DataFrame, sets: DataFrame, test: Callable[[pa.Record
     return tested.union(lists.where("list is null").select("set_id", "other"))
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Number of the first set that each set is connected to by links."""
+def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Edges that connect the sets that are connected by links.
+
+    A set is compared with all others at once, by the lists of its shingles.
+    Sets that it links with need no further comparison among themselves.
+    """
     sizes = np.array([len(s) for s in sets])
-    shingles, column, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    shared = df[column] > 1
-    number = np.cumsum(df > 1) - 1
-    column, row = number[column[shared]], row[shared]
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    step = max(64, (1 << 23) // len(sets))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-        a, b = np.searchsorted(column, [low, low + step])
-        lists = np.zeros((len(sets), step), dtype=np.float32)
-        lists[row[a:b], column[a:b] - low] = 1
-        common += lists @ lists.T
-    link = np.stack([c.astype(np.int64) * (100 + percent) >= percent * (sizes + n) for c, n in zip(common, sizes)])
-    first = np.full(len(sets), -1)
-    for k in range(len(sets)):
-        if first[k] < 0:
-            new = np.array([k])
-            while len(new):
-                first[new] = k
-                new = np.flatnonzero(link[new].any(axis=0) & (first < 0))
-    return first
+    _, shingle, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    first, begin = np.append(0, np.cumsum(sizes)), np.cumsum(df) - df
+
+    def close(k: int, rest: np.ndarray) -> np.ndarray:
+        own = shingle[first[k]:first[k + 1]]
+        own = own[df[own] > 1]
+        n = df[own]
+        places = np.repeat(begin[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(owner[places], minlength=len(sets))[rest]
+        return common * (100 + percent) >= percent * (sizes[rest] + sizes[k])
+
+    return forest(len(sets), close)
 
 
 def exact_links(docs: DataFrame, groups: DataFrame, describe: Callable[[pa.Array], Iterator[tuple[int, np.ndarray]]], percent: int) -> DataFrame:
@@ -216,8 +210,8 @@ def exact_links(docs: DataFrame, groups: DataFrame, describe: Callable[[pa.Array
         names = group["set_id"].to_numpy()
         _, once = np.unique(names, return_index=True)
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in group["shingles"].take(pa.array(once))]
-        first = linked(sets, percent)
-        return pa.table({"a": names[once], "b": names[once][first]})
+        ends = np.array(links(sets, percent), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": names[once][ends[:, 0]], "b": names[once][ends[:, 1]]})
 
     shipped = docs.select("doc_id", "text").mapInArrow(ship, "doc_id long, set_id long, shingles binary")
     dealt = with_totals(groups, "root", "set_id", {"shingles": (F.sum, F.col("n")), "members": (F.sum, F.lit(1))})
@@ -227,4 +221,4 @@ def exact_links(docs: DataFrame, groups: DataFrame, describe: Callable[[pa.Array
                          F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
     return (shipped.join(dealt, (F.col("set_id") == F.col("wanted_id")) & F.col("doc_id").eqNullSafe(F.col("wanted_doc")))
             .select("set_id", "shingles", "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-            .groupBy("root", "low", "high").applyInArrow(compare, "a long, b long").where("a != b"))
+            .groupBy("root", "low", "high").applyInArrow(compare, "a long, b long"))

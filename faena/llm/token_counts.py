@@ -7,8 +7,10 @@ tell for every length how many tokens remain if longer texts are cut there.
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from faena.session import materialize
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space on which the splitter would need too deep a stack.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 #: Lengths that are summed up together before the sums of the lengths above are added.
 SPAN = 1024
 
@@ -28,17 +32,36 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def token_counter(ranks: dict[bytes, int]) -> Callable[[str], int]:
+    """Function that counts the tokens of a text of any length.
+
+    A long run of white space is one piece of its own, but for its last
+    character, which can belong to the word that follows.
+    """
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        total, done = 0, 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(encoding.encode_ordinary(text[done:run.start()])) + len(whole.encode_ordinary(text[run.start():end]))
+            done = end
+        return total + len(encoding.encode_ordinary(text[done:]))
+
+    return count
+
+
 def token_lengths(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``n_tokens`` of every text; null counts as empty and has none."""
+    """``n_tokens`` of every text, of any length; null counts as empty and has none. No rows give none."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def count(batches):
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+    def measure(batches):
+        count = token_counter(shared.value)
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([len(encoding.encode_ordinary(text or "")) for text in batch.column("text").to_pylist()], pa.int64())], ["n_tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array([count(text or "") for text in batch.column("text").to_pylist()], pa.int64())], ["n_tokens"])
 
-    return docs.select("text").mapInArrow(count, "n_tokens long")
+    return docs.select("text").mapInArrow(measure, "n_tokens long")
 
 
 def length_report(lengths: DataFrame) -> DataFrame:

@@ -219,6 +219,41 @@ def test_benchmark_matches_equal_brute_force(spark, docs, empty):
     assert decontamination.find_contamination(empty, benchmark).collect() == []
 
 
+def test_texts_that_repeat_themselves_are_searched_in_bounded_memory(spark):
+    # Made-up texts: one word very often, and three words in turn.
+    docs = spark.createDataFrame([(1, "again " * 100_000), (2, "a b c " * 30_000), (3, "again " * 12)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "again " * 1000), (2, "b c a " * 300), (3, "b c a " * 300)], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_contamination(docs, items).collect()}
+    assert [tuple(m) for m in found[1].matches] == [("1", 0, 100_000)] and found[1].n_hit == 100_000
+    assert sorted(tuple(m) for m in found[2].matches) == [("2", 0, 90_000), ("3", 0, 90_000)] and found[2].n_hit == 90_000
+    assert not found[3].contaminated
+
+
+def test_token_counts_equal_the_tokenizers_library(spark, empty):
+    import tiktoken
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=token_counts.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    long = [" " * 20_000, "a" + " " * 20_000, "a" + " \n\t" * 7000 + "b", "a" + " " * 15_000 + "\nb c", "\u00a0" * 12_000 + "é " + " " * 11_000 + "!"]
+    texts = [None, "", " ", "Don't we'll", *long, *(text for _, text, _ in _rows())]
+    rows = spark.createDataFrame([(k, t, "") for k, t in enumerate([*texts, " " * 1_000_000])], SCHEMA)
+    got = sorted(r.n_tokens for r in token_counts.token_lengths(rows, ranks).collect())
+    want = sorted([*(len(library.encode_ordinary(t or "")) for t in texts), 1_000_000])
+    assert got == want
+    assert token_counts.length_report(token_counts.token_lengths(empty, ranks)).collect() == []
+
+
+def test_filtering_stages_keep_columns_of_any_name(spark, tmp_path):
+    # Made-up rows whose own columns are called like what the stages add.
+    schema = "doc_id long, text string, toxicity string, n_words string, n_hit string, matches string, contaminated string, `a b` string"
+    docs = spark.createDataFrame([(k, f"text {k}", "t", "w", "h", "m", "c", "x") for k in range(3)], schema)
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "text 1")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = sorted(map(tuple, docs.collect()))
+    assert sorted(map(tuple, corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect())) == rows
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
