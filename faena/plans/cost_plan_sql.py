@@ -87,11 +87,14 @@ vol AS (
 
 
 def cost_detail_sql(snapshot_filter: str = f"snapshot_on = {LATEST_VOLUME_SNAPSHOT}",
-                    with_snapshot: bool = False, task_filter: str = "TRUE") -> str:
-    """CTE chain ending in ``detail``: the cost plan with its rate values."""
+                    with_snapshot: bool = False, task_filter: str = "TRUE", volumes: str = "") -> str:
+    """CTE chain ending in ``detail``: the cost plan with its rate values.
+
+    ``volumes`` is a CTE ``vol`` that takes the place of the raw volume rows.
+    """
     s = "snapshot_on, " if with_snapshot else ""
     sj = "AND a.snapshot_on = r.snapshot_on " if with_snapshot else ""
-    return f"""WITH {_volume_cte(snapshot_filter, with_snapshot)},
+    return f"""WITH {volumes or _volume_cte(snapshot_filter, with_snapshot)},
 {CALENDAR_CTES},
 {RATE_CTES},
 {UPLIFT_CTES},

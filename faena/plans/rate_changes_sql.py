@@ -6,7 +6,7 @@ from faena.plans.cost_plan_sql import CALENDAR_CTES, LATEST_VOLUME_SNAPSHOT, UPL
 from faena.plans.sku_plan_sql import SKU_TASK_QUANTITY_SQL
 
 
-def _versions(farm: str = "farm_name") -> str:
+def versions_sql(farm: str = "farm_name") -> str:
     return f"""
 version_variants AS (
   SELECT DISTINCT {farm} AS farm_name, task_id, valid_from, factor, tariff, uplift_group, benefit_rate
@@ -50,7 +50,7 @@ def _priced(name: str, day: str) -> str:
 
 
 RATE_CHANGE_COST_SQL = cost_detail_sql() + f""",
-{_versions()},
+{versions_sql()},
 {_priced('now', 'r.month')},
 {_priced('frozen', LATEST_VOLUME_SNAPSHOT)}
 SELECT n.farm_name, n.task_id, n.month, n.valid_from, n.total, f.total AS frozen_total, n.total - f.total AS delta
@@ -59,7 +59,7 @@ FROM now n JOIN frozen f ON f.farm_name = n.farm_name AND f.task_id = n.task_id
 SKU_TASK_COST_SQL = f"""WITH weekly AS ({SKU_TASK_QUANTITY_SQL}),
 {CALENDAR_CTES},
 {UPLIFT_CTES},
-{_versions(fold_sql('farm_name'))},
+{versions_sql(fold_sql('farm_name'))},
 cells AS (SELECT DISTINCT w.task_id, w.farm_name, m.month FROM weekly w CROSS JOIN months m),
 spread AS (
   SELECT w.task_id, w.farm_name, c.month, sum(w.units * c.weight) AS units
