@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from faena.llm.words import SPACED, hashed_runs, hashed_words, slices, utf8
 
 #: Text bytes of a block on average; a block is scored in one task.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 #: Bits that an n-gram's name has beyond those that number all n-grams of the training texts.
-SPARE_BITS = 26
+SPARE_BITS = 24
 #: Hash of the end of a text, which is counted as a token.
 END = np.uint64(0x2545F4914F6CDD1D)
 
