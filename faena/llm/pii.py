@@ -10,6 +10,7 @@ counts of vote and feature patterns, whose number is fixed, reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import exp, log
 from typing import NamedTuple
 
@@ -23,6 +24,10 @@ IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
+SPAN = "struct<start: int, end: int, value: string>"
+#: Values that are summed up one after the other.
+RUN = 256
+
 KINDS = ("email", "ip", "card", "phone")
 
 CANDIDATE = (r"(?<![A-Za-z0-9_+/-])(?:"
@@ -54,20 +59,56 @@ class SpanModel(NamedTuple):
     weights: dict[str, dict[int, float]]
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of integers, the total of all up to it.
+
+    Totals are taken within parts of the array and then over the parts, as a
+    list that grows by one value at a time is copied for each.
+    """
+    append = lambda done, value: F.array_append(done, add(F.element_at(done, -1), value))
+    none = F.array().cast("array<int>")
+
+    def joined(parts: Column) -> Column:
+        before = F.aggregate(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), add)), F.array(F.lit(0)), append)
+        return F.flatten(F.zip_with(parts, before, lambda part, start: F.when(
+            part.isNotNull(), F.slice(F.aggregate(part, F.array(start), append), 2, RUN)).otherwise(none)))
+
+    cut = lambda own: F.transform(F.sequence(F.lit(0), F.floor((F.size(own) - 1) / RUN).cast("int")), lambda k: F.slice(own, k * RUN + 1, F.lit(RUN)))
+    return let(values, lambda own: F.when(F.size(own) > 0, let(cut(own), joined)).otherwise(none))
+
+
 def spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as (start, end, value), in characters."""
-    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    kind = "struct<at: int, found: array<struct<start: int, end: int, value: string>>>"
-    empty = F.struct(F.lit(0).alias("at"), F.array().alias("found")).cast(kind)
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
+
+    def placed(values: Column) -> Column:
+        lengths = F.filter(F.zip_with(values, gaps, lambda value, gap: F.length(value) + gap), lambda n: n.isNotNull())
+        return F.zip_with(values, running(lengths, lambda a, b: a + b), lambda value, end: F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+
+
+def apart(candidates: Column, taken: Column) -> Column:
+    """Candidates that overlap none of the ``taken`` spans.
+
+    Both are read in one order: a candidate overlaps if a span that starts
+    before its end reaches beyond its start.
+    """
+    events = F.array_sort(F.concat(
+        F.transform(candidates, lambda c: F.struct(c["end"].alias("at"), F.lit(0).alias("reach"), c.alias("span"))),
+        F.transform(taken, lambda s: F.struct(s["start"].alias("at"), s["end"].alias("reach"), F.lit(None).cast(SPAN).alias("span")))))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found")).cast(kind)
+    def free(events: Column) -> Column:
+        reached = running(F.transform(events, lambda e: e["reach"]), lambda a, b: F.greatest(a, b))
+        return F.filter(F.zip_with(events, reached, lambda e, end: F.when(end <= e["span"]["start"], e["span"])), lambda c: c.isNotNull())
 
-    pairs = F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.aggregate(F.filter(pairs, lambda pair: pair["value"].isNotNull()), empty, step)["found"]
+    return let(events, free)
 
 
 def _digits(value: Column) -> Column:
@@ -77,7 +118,7 @@ def _digits(value: Column) -> Column:
 def _base(text: Column) -> dict[str, Column]:
     """Valid spans of each kind with an exact rule; most texts lack its telling character."""
     part = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-    none = F.array().cast("array<struct<start: int, end: int, value: string>>")
+    none = F.array().cast(f"array<{SPAN}>")
     size = lambda s: F.length(_digits(s["value"]))
     digit = F.regexp_like(text, F.lit("[0-9]"))
     return {
@@ -93,11 +134,11 @@ def find_base(docs: DataFrame) -> DataFrame:
     """``docs`` with an array of spans for each of ``KINDS``, and ``candidates`` for more."""
     text = F.coalesce("text", F.lit(""))
     worth = F.regexp_like(text, F.lit(r"[0-9]|[\[(]at[\])]"))
-    none = F.array().cast("array<struct<start: int, end: int, value: string>>")
+    none = F.array().cast(f"array<{SPAN}>")
     docs = docs.withColumns({**_base(text), "candidates": F.when(worth, spans(text, CANDIDATE)).otherwise(none)})
     taken = F.concat(*KINDS)
-    free = F.filter("candidates", lambda c: ~F.exists(taken, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    return docs.withColumn("candidates", F.when(F.size("candidates") > 0, free).otherwise(none))
+    crowded = (F.size("candidates") > 0) & (F.size(taken) > 0)
+    return docs.withColumn("candidates", F.when(crowded, apart(F.col("candidates"), taken)).otherwise(F.col("candidates")))
 
 
 def _before(span: Column) -> Column:

@@ -197,6 +197,36 @@ def test_personal_data_positions(spark, empty):
     assert pii.find_personal_data(empty).collect() == []
 
 
+def _base_spans(text: str) -> dict[str, list]:
+    """The exact rules, one match after the other."""
+    digits = lambda v: re.sub("[^0-9]", "", v)
+
+    def luhn(n):
+        return sum(int(d) if k % 2 == 0 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(n))) % 10 == 0
+
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(?:\.[0-9]+){3}", lambda v: all(int(x) < 256 for x in v.split("."))),
+             "card": (r"[0-9](?:[ -]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)}
+    return {kind: [(m.start(), m.end(), m[0]) for m in re.finditer(pattern, text) if valid(m[0])] for kind, (pattern, valid) in rules.items()}
+
+
+def test_personal_data_equals_brute_force(spark):
+    # Made-up texts of pieces that touch and overlap, and one of very many addresses.
+    pick = random.Random(11)
+    pieces = ["a.b@x.org", "@", "10.0.0.1", "1.2.3.4.5", "300.1.1.1", "4111 1111 1111 1111", "+44 (20) 7946-0000", "+", "é🙂", " ", "x", ".", "-", "12",
+              "token=9f86d081884c7d659a2f", "123-45-6789"]
+    texts = ["".join(pick.choice(pieces) for _ in range(pick.randrange(1, 25))) for _ in range(400)] + ["192.168.10.20 " * 100_000]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        want = _base_spans(texts[r.doc_id])
+        assert {kind: [tuple(s) for s in r[kind]] for kind in want} == want
+        taken = [s for kind in want for s in want[kind]]
+        if len(taken) < 1000:
+            assert all(s.end <= a or b <= s.start for s in r.private for a, b, _ in taken)
+        assert all(s.value == texts[r.doc_id][s.start:s.end] for s in r.private)
+
+
 def test_benchmark_matches_equal_brute_force(spark, docs, empty):
     rows = _rows()
     items = [(1, " ".join(rows[20][1].split()[3:25])), (2, "TWO words!"), (3, None), (4, " ".join(_words(7, 40)))]
