@@ -2,8 +2,8 @@
 
 Every line is good or bad.  Its features describe its own characters and words
 and those of the lines before and after it, and the chain ties neighbouring
-lines together.  A document's score is the mean probability that its lines are
-good, weighted by their length.
+lines together.  The mean probability that a document's lines are good, weighted
+by their length, is its share of good text, from which its score follows.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faena.llm.toxicity import logistic
 from faena.llm.words import SPACED, hashed_words, slices, utf8
 
+#: Least length-weighted share of good lines in a text labelled good, and the greatest in a bad one.
+GOOD_SHARE, BAD_SHARE = 0.9, 0.2
 #: Labelled documents that a fit uses at most.
 FIT_DOCUMENTS = 4000
 
@@ -32,10 +35,15 @@ OWN_FEATURES = 7
 
 
 class Chain(NamedTuple):
-    """Weights of the good state over the bad one, and the pull between neighbours."""
+    """Weights of the good state over the bad one, and the pull between neighbours.
+
+    ``slope`` and ``offset`` turn the log-odds of a text's share of good lines into those of its label.
+    """
 
     weights: np.ndarray
     stay: float
+    slope: float = 1.0
+    offset: float = 0.0
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,8 +117,33 @@ def marginals(chain: Chain, features: np.ndarray, first: np.ndarray) -> tuple[np
     return good, agree
 
 
-def fit_chain(own: np.ndarray, first: np.ndarray, labels: np.ndarray, *, steps: int = 150, ridge: float = 1e-3) -> Chain:
-    """Weights that make the labels likeliest; each line carries the label of its text."""
+def line_targets(good: np.ndarray, weight: np.ndarray, first: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """What each line should be, so that the shares of good text explain the labels.
+
+    Where the length-weighted share of good lines is not one of the label's, the
+    log-odds of all lines of the text are moved by the same amount until it is.
+    So lines that look good in a bad text stay better than its others.
+    """
+    length = np.diff(first)
+    own = np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1])
+    wanted = np.where(labels > 0, np.maximum(own, GOOD_SHARE), np.minimum(own, BAD_SHARE))
+    odds = np.clip(np.log(good + 1e-9) - np.log1p(1e-9 - good), -15, 15)
+    low, high = np.full(len(labels), -40.0), np.full(len(labels), 40.0)
+    total = np.add.reduceat(weight, first[:-1])
+    for _ in range(30):
+        middle = (low + high) / 2
+        moved = 1 / (1 + np.exp(-np.clip(odds + np.repeat(middle, length), -60, 60)))
+        less = np.add.reduceat(moved * weight, first[:-1]) / total < wanted
+        low, high = np.where(less, middle, low), np.where(less, high, middle)
+    return moved
+
+
+def fit_chain(own: np.ndarray, size: np.ndarray, first: np.ndarray, labels: np.ndarray, *, steps: int = 50, rounds: int = 4, ridge: float = 1e-3) -> Chain:
+    """Weights that explain the labels of texts by their lines, whose own labels are unknown.
+
+    At first each line carries the label of its text.  Later rounds fit the
+    chain to what the round before makes of the lines.
+    """
     features = with_neighbours(own, first)
     length = np.diff(first)
     truth = np.repeat(labels.astype(np.float64), length)
@@ -119,14 +152,26 @@ def fit_chain(own: np.ndarray, first: np.ndarray, labels: np.ndarray, *, steps:
     inner[first[:-1]] = False
     theta = np.zeros(features.shape[1] + 1)
     speed, power = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, steps + 1):
+    for step in range(1, steps * rounds + 1):
         good, agree = marginals(Chain(theta[:-1], theta[-1]), features, first)
+        if step > steps and step % steps == 1:
+            truth = line_targets(good, size + 1.0, first, labels)
+        before = np.append(0, truth[:-1])
         slope = np.append((features * ((good - truth) * share)[:, None]).sum(axis=0),
-                          ((agree - 1) * share)[inner].sum())
+                          ((agree - truth * before - (1 - truth) * (1 - before)) * share)[inner].sum())
         slope = slope / len(labels) + ridge * theta
         speed, power = 0.9 * speed + 0.1 * slope, 0.99 * power + 0.01 * slope ** 2
         theta -= 0.3 * (speed / (1 - 0.9 ** step)) / (np.sqrt(power / (1 - 0.99 ** step)) + 1e-8)
-    return Chain(theta[:-1], float(theta[-1]))
+    chain = Chain(theta[:-1], float(theta[-1]))
+    return Chain(*chain[:2], *logistic(share_odds(chain, features, size, first), labels.astype(np.float64)))
+
+
+def share_odds(chain: Chain, features: np.ndarray, size: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Log-odds of each text's length-weighted share of good lines."""
+    good, _ = marginals(chain, features, first)
+    weight = size + 1.0
+    share = np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1])
+    return np.log(share + 1e-6) - np.log(1 - share + 1e-6)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, *, documents: int = FIT_DOCUMENTS) -> Chain | None:
@@ -141,8 +186,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, documents: int = FIT_DOCU
               .orderBy(F.xxhash64("doc_id"), "text").limit(documents).toArrow())
     if not chosen.num_rows:
         return None
-    own, _, first = line_features(chosen["text"])
-    return fit_chain(own, first, chosen["quality"].to_numpy())
+    own, size, first = line_features(chosen["text"])
+    return fit_chain(own, size, first, chosen["quality"].to_numpy())
 
 
 def score_quality(docs: DataFrame, chain: Chain | None) -> DataFrame:
@@ -157,10 +202,8 @@ def score_quality(docs: DataFrame, chain: Chain | None) -> DataFrame:
             if chain is None:
                 result = np.full(batch.num_rows, 0.5)
             else:
-                good, _ = marginals(chain, with_neighbours(own, first), first)
-                weight = size + 1
-                total = lambda x: np.add.reduceat(x, first[:-1])
-                result = total(good * weight) / total(weight)
+                odds = share_odds(chain, with_neighbours(own, first), size, first)
+                result = 1 / (1 + np.exp(-np.clip(chain.slope * odds + chain.offset, -60, 60)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(result)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")

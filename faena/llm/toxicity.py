@@ -172,10 +172,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, documents: int = FIT_DOC
     measured = texts.mapInArrow(measure, "x double, toxic double").toArrow()
     if not measured.num_rows:
         return None
-    return ToxicityModel(scores, *_logistic(measured["x"].to_numpy(), measured["toxic"].to_numpy()))
+    return ToxicityModel(scores, *logistic(measured["x"].to_numpy(), measured["toxic"].to_numpy()))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[float, float]:
+def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[float, float]:
     """Slope and offset of a logistic curve, by Newton steps with a small penalty."""
     design, theta = np.stack([x, np.ones(len(x))], axis=1), np.zeros(2)
     for _ in range(30):

@@ -368,6 +368,37 @@ def test_quality_learns_from_long_texts(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in quality.score_quality(docs, chain).collect())
 
 
+def test_line_marginals_equal_brute_force():
+    import itertools
+    import numpy as np
+    pick = np.random.default_rng(2)
+    lengths = [1, 4, 2, 6]
+    first, features = np.append(0, np.cumsum(lengths)), pick.normal(size=(sum(lengths), 3))
+    chain = quality.Chain(np.array([1.0, -0.5, 0.3]), 0.8)
+    good, agree = quality.marginals(chain, features, first)
+    stay = 1 / (1 + np.exp(-0.8))
+    for a, b in zip(first, first[1:]):
+        total, ones, same = 0.0, np.zeros(b - a), np.zeros(b - a)
+        for states in itertools.product((0, 1), repeat=int(b - a)):
+            equal = np.array([False, *(x == y for x, y in zip(states, states[1:]))])
+            weight = np.exp((features[a:b] @ chain.weights)[np.array(states) == 1].sum()) * stay ** equal.sum() * (1 - stay) ** (b - a - 1 - equal.sum())
+            total, ones, same = total + weight, ones + weight * np.array(states), same + weight * equal
+        assert np.allclose(good[a:b], ones / total) and np.allclose(agree[a:b], same / total)
+
+
+def test_quality_tells_lines_of_mixed_texts_apart(spark):
+    import numpy as np
+    import pyarrow as pa
+    # Made-up texts: a bad one consists of signs in its second half only.
+    half = lambda k, bad: "\n".join(w + "##" * (bad and n >= 10) for n, w in enumerate(_words(k, 20)))
+    docs = spark.createDataFrame([(k, half(k, k % 2 == 1), "") for k in range(60)], SCHEMA)
+    chain = quality.fit_quality(docs, docs.selectExpr("doc_id", "int(1 - doc_id % 2) as quality"))
+    own, _, first = quality.line_features(pa.array([half(99, True)]))
+    good, _ = quality.marginals(chain, quality.with_neighbours(own, first), first)
+    assert good[:9].min() > 0.5 > good[11:].max() and np.ptp(good) > 0.5
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in quality.score_quality(docs, chain).collect())
+
+
 def test_classifiers_tell_held_out_texts_apart(spark, empty):
     # "vile" and "grim" are stand-ins for toxic words; lines of signs are of low quality.
     rows, labels = [], []
