@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import shutil
 
 from pyspark.sql import functions as F
@@ -74,6 +76,25 @@ def test_histories_follow_changed_inputs(spark, data_dir, tmp_path):
     assert history.backfill_costs(spark, tables, str(tmp_path / "cost_history_backfill")) == []
 
 
+def test_changed_snapshots_give_the_plan_of_a_full_run(spark):
+    """Made-up rows change at random: some snapshots gain or lose rows, some vanish."""
+    draw = random.Random(5)
+    days = [dt.date(2025, m, 1) for m in range(1, 7)]
+    row = lambda day: (day, draw.choice("AB"), "CAJAS", draw.choice(["06/01/2025", "6/1/2025", "13/01/2025", "sem 3"]), draw.choice([None, 1.0, 2.0]))
+    frame = lambda held: spark.createDataFrame([r for rows in held.values() for r in rows],
+                                               "snapshot_on date, farm_name string, concept string, week_label string, volume double")
+    full = lambda held: history.latest_weeks(history.snapshot_weeks(frame(held)))
+    held = {day: [row(day) for _ in range(3)] for day in days[:4]}
+    plan = full(held)
+    for _ in range(5):
+        changed = draw.sample(days, 2)
+        held = {day: rows for day, rows in held.items() if day not in changed}
+        held |= {day: [row(day) for _ in range(draw.randint(1, 3))] for day in changed if draw.random() < 0.6}
+        found = history.apply_snapshots(plan, frame(held), changed).collect()
+        assert sorted(map(repr, found)) == sorted(map(repr, full(held).collect()))
+        plan = spark.createDataFrame(found, history.PLAN_SCHEMA)
+
+
 def test_corrected_labels_leave_the_quarantine(spark, data_dir, tmp_path):
     from faena.plans import cost_plan, loads
     tables = _copy(spark, os.path.join(data_dir, "odd"), str(tmp_path / "tables"))
