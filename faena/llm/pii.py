@@ -37,9 +37,22 @@ CANDIDATE = (r"(?<![A-Za-z0-9_+/-])(?:"
 #: Formats of keys, digests, identity numbers and written-out addresses.
 FORMAT = (r"^(?:AKIA[0-9A-Z]{12,}|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9-]{16,}|(?=[0-9]*+[a-f])[0-9a-f]{16,}"
           r"|[0-9]{3}-[0-9]{2}-[0-9]{4}|.*[\[(]at[\])].*)$")
-#: Words that announce private values.
-ANNOUNCED = (r"(?i)\b(?:password|passwd|pwd|secret|token|api[_ -]?key|key|login|credential|ssn|passport|account|iban"
-             r"|phone|mobile|tel|telefon|telefono|contact|mail)[^A-Za-z0-9]{0,4}$")
+#: Words that announce private values, in English, Spanish, French and German.
+ANNOUNCING = (
+    # credentials
+    "password", "passwd", "pwd", "passphrase", "passcode", "pin", "secret", "token", "key", "apikey", "credential", "login", "bearer",
+    "contraseña", "clave", "mot de passe", "clé", "jeton", "identifiant", "passwort", "kennwort", "schlüssel", "zugangscode",
+    # identity documents
+    "ssn", "social security", "passport", "tax id", "national id", "dni", "nif", "pasaporte", "seguridad social", "passeport",
+    "sécurité sociale", "reisepass", "personalausweis", "steuernummer", "versicherungsnummer",
+    # accounts
+    "account", "iban", "bic", "swift", "cuenta", "compte", "konto", "kontonummer",
+    # contacts
+    "phone", "mobile", "cell", "tel", "fax", "contact", "mail", "email", "teléfono", "telefono", "móvil", "correo", "téléphone",
+    "courriel", "telefon", "handy", "rufnummer",
+)
+ANNOUNCED = (r"(?iu)(?<![\p{L}0-9])(?:api[_ -])?(?:" + "|".join(ANNOUNCING)
+             + r")(?:[_ .-]?(?:number|num|no|nr|id|code))?[^\p{L}0-9]{0,4}$")
 ASSIGNED = r"""[=:]\s*["']?$"""
 PLAIN = r"[\p{L},.] $"
 #: Characters before a candidate that the labelers look at.

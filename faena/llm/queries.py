@@ -44,7 +44,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS),
         F.sha2(F.encode(listed(*pii.KINDS), "UTF-8"), 256).alias("base_sha256"),
-        listed(*pii.KINDS, "private").alias("spans"), F.size("private").cast("long").alias("n_private"))
+        listed(*pii.KINDS, "private").alias("spans"), F.size("private").cast("long").alias("n_private"),
+        sum((F.size(kind) for kind in (*pii.KINDS, "private")), F.lit(0)).cast("long").alias("n_spans"))
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import Counter
 from math import log10
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from faena.llm import bpe, decontamination, exact_dedup, linking, minhash, ngram_model, pii, quality, sharding, token_counts, toxicity
@@ -197,6 +198,13 @@ def test_personal_data_positions(spark, empty):
     assert pii.find_personal_data(empty).collect() == []
 
 
+def test_words_that_announce_private_values(spark):
+    announcing = ["the password: ", "API_KEY = ", "Contraseña «", "mot de passe : ", "SCHLÜSSEL-Nr. ", "Passport number ", "x (tel) ", "my_token="]
+    others = ["monkey ", "hotel: ", "pineapple ", "version ", "", "password was changed on "]
+    rows = spark.createDataFrame([(t,) for t in announcing + others], "t string")
+    assert [r.t for r in rows.where(F.regexp_like("t", F.lit(pii.ANNOUNCED))).collect()] == announcing
+
+
 def _base_spans(text: str) -> dict[str, list]:
     """The exact rules, one match after the other."""
     digits = lambda v: re.sub("[^0-9]", "", v)

@@ -87,6 +87,7 @@ def test_personal_data_digests(spark, folder, docs):
         want = _base_spans(dict(docs)[r.doc_id])
         assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(map(len, want.values()))
         assert r.base_sha256 == digest(",".join(f"{kind}:{a}:{b}" for kind in want for a, b, _ in want[kind]))
+        assert r.n_spans == r.n_private + sum(map(len, want.values())) == len(list(filter(None, r.spans.split(","))))
 
 
 def test_benchmark_digests(spark, folder, docs):
