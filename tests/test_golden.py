@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from faena.plans import cost_plan, sku_plan
+from faena.plans import cost_plan, lookups, sku_plan
+from faena.sources import schema_of
 from tests import golden
 from tests.golden import W1, W2
 
@@ -146,3 +147,37 @@ def test_manifest_module_folder_wins_a_clash(spark, folder, data_dir):
     rows = {r.input_name: r for r in manifest_summary(spark, loaded).collect()}
     assert rows["rates"].rows == len(golden._RATES) and rows["rates"].folder == folder
     assert rows["calendar"].rows > 0 and rows["calendar"].columns == 3
+
+
+def test_unknown_costs_are_explained(spark, folder):
+    got = {(r.task_id, r.farm_name, r.month): tuple(r)[3:] for r in cost_plan.cost_gap_report(spark, folder).collect()}
+    # no_factor, no_tariff, no_uplift, no_benefit_rate
+    junk_rate, blank_factor = (False, False, True, False), (True, False, False, False)
+    unknown_group, blank_benefits = (False, False, True, False), (False, False, False, True)
+    assert got == {(100001, "Peñón", golden.FEB): junk_rate} | {
+        (task, farm, month): why for month in (golden.JAN, golden.FEB)
+        for task, farm, why in ((100002, "Peñón", blank_factor), (100002, "Ceiba", unknown_group), (100006, "Ceiba", blank_benefits))}
+
+
+def test_costs_of_two_snapshots_side_by_side(spark, tmp_path):
+    folder = golden.write_tables(spark, str(tmp_path))
+    earlier = [("Z1", "Álamo", "CAJAS", "20/01/2025", 50.0, dt.date(2024, 12, 1), golden.LOADED)]
+    spark.createDataFrame(earlier, schema_of("weekly_volume")).write.mode("append").parquet(f"{folder}/weekly_volume.parquet")
+    got = {(r.task_id, r.farm_name, r.month): tuple(r)[3:] for r in cost_plan.snapshot_cost_delta(spark, folder).collect()}
+    want = {(task, farm, month): (None, total, None, False, True) for task, farm, month, *_, total in golden.COSTS}
+    # 50 boxes at 10 each, a quarter more pay and half of that in benefits; the crew costs the same whatever the volume.
+    want |= {(100001, "Álamo", golden.JAN): (937.5, 4687.5, 3750.0, True, True), (100001, "Álamo", golden.FEB): (0.0, 7875.0, 7875.0, True, True),
+             (100006, "Álamo", golden.JAN): (656.25, 656.25, 0.0, True, True), (100006, "Álamo", golden.FEB): (1012.5, 1012.5, 0.0, True, True)}
+    assert got == want
+
+
+def test_every_broken_input_rule_is_reported(spark, folder):
+    rows = lambda job: {tuple(r) for r in job(spark, folder).collect()}
+    assert rows(lookups.validate_rates) == {("Peñón", 100002, "null_factor", 1), ("Ceiba", 100002, "unknown_uplift_group", 1),
+                                            ("Peñón", 100006, "null_factor", 1), ("Ceiba", 100006, "null_benefit_rate", 1)}
+    assert rows(lookups.validate_uplift) == {("G2", golden.FEB, "bad_rate", 1)}
+    assert rows(lookups.validate_calendar) == set()
+    assert rows(lookups.validate_sku_catalog) == {("S3", "padded_type", 1)}
+    assert rows(lookups.validate_volume_rows) == {(golden.SNAPSHOT, "null_volume", 4)}
+    assert rows(lookups.validate_sku_rows) == {(golden.SNAPSHOT, rule, n) for rule, n in (
+        ("null_sku", 2), ("unknown_sku", 2), ("null_units", 1), ("off_roster_farm", 2))}
