@@ -8,13 +8,14 @@ the number of joins does not grow with the number of tasks.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
 import re
 
 import pytest
 
-from faena.operators import costing
+from faena.operators import costing, grid
 from faena.plans import cost_plan, history, sku_plan
 from faena.sources import PlanInputs, resolve_snapshot, snapshot_rows
 
@@ -102,6 +103,19 @@ def test_no_cartesian_product(spark, tables):
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_cells_of_the_sku_grid_are_not_shuffled(spark):
+    """Weeks are spread after the last join, so only a row per type and farm moves."""
+    day = dt.date(2025, 1, 6)
+    typed = spark.createDataFrame([(day, "PRE", "Alamo", day, 3.0), (day, "EDK", "Roble", day + dt.timedelta(7), None)],
+                                  "snapshot_on date, type string, farm_name string, week date, units double")
+    roster = spark.createDataFrame([("Alamo", 2), ("Ceiba", 1)], "farm_name string, position int")
+    full = grid.complete_grid(typed, roster, ["snapshot_on"])
+    assert {(r.type, r.farm_name, (r.week - day).days): r.units for r in full.collect()} == {
+        (t, f, k): 3.0 if (t, f, k) == ("PRE", "Alamo", 0) else 0.0 for t in ("PRE", "EDK") for f in ("Alamo", "Ceiba") for k in (0, 7)}
+    tree = full._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("Generate explode(_weeks") < tree.index("Join")
+
+
 def test_one_large_snapshot_is_written_by_several_tasks(spark, tmp_path):
     from pyspark.sql import functions as F
 
