@@ -27,8 +27,8 @@ BATCH_PIECE = 64
 #: Shingles and sets of one side of a block that is compared in one task.
 BLOCK_SHINGLES = 1 << 20
 BLOCK_SETS = 2048
-#: Filter bits that tell which sets the comparison needs.
-FILTER = 1 << 20
+#: Fewest and most marks, as powers of two; 2**26 take 8 MB.
+MARKS = (20, 26)
 #: Tasks that the rows of one group are dealt to.
 PARTS = 64
 
@@ -47,6 +47,27 @@ def with_totals(rows: DataFrame, key: str, member: str, totals: dict[str, tuple[
     return rows.join(groups.select(key, *totals, F.explode("parts").alias("part")), [key, "part"]).drop("part")
 
 
+def marks_of(ids: DataFrame) -> np.ndarray:
+    """Marks of all ids of a table with one long column, for :func:`may_hold`.
+
+    Their number grows with the table, up to a fixed size, so that few other
+    ids seem to be in it.
+    """
+    name, = ids.columns
+    size = 1 << min(MARKS[1], max(MARKS[0], (16 * ids.count()).bit_length()))
+    found = (ids.selectExpr(f"cast(shiftright({name} & {size - 1}, 6) as int) as place", f"shiftleft(1L, cast({name} & 63 as int)) as mark")
+             .groupBy("place").agg(F.bit_or("mark").alias("marks")).toArrow())
+    marks = np.zeros(size // 64, dtype=np.int64)
+    marks[found["place"].to_numpy()] = found["marks"].to_numpy()
+    return marks
+
+
+def may_hold(marks: np.ndarray, ids):
+    """Whether ids may be among those marked; True for all that are."""
+    place = ids & (64 * len(marks) - 1)
+    return (marks[place >> 6] >> (place & 63)) & 1 == 1
+
+
 def posting_batch(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
     """Postings of one batch of sets.
 
@@ -190,16 +211,13 @@ def exact_links(docs: DataFrame, groups: DataFrame, describe: Callable[[pa.Array
     no task holds more than two parts.
     """
     spark = docs.sparkSession
-    wanted = np.zeros(FILTER, dtype=bool)
-    wanted[groups.select((F.col("set_id").bitwiseAND(FILTER - 1)).cast("int").alias("k")).distinct().toArrow()["k"].to_numpy()] = True
-    shared = spark.sparkContext.broadcast(np.packbits(wanted))
+    wanted = spark.sparkContext.broadcast(marks_of(groups.select("set_id")))
 
     def ship(batches):
-        keep = np.unpackbits(shared.value)
         for batch in slices(batches, "text"):
             rows, names, sets = [], [], []
             for k, (name, s) in enumerate(describe(batch.column("text"))):
-                if len(s) and keep[name & (FILTER - 1)]:
+                if len(s) and may_hold(wanted.value, name):
                     rows.append(k)
                     names.append(name)
                     sets.append(s.tobytes())

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faena.llm.graph import components
-from faena.llm.linking import POSTING, candidate_edges, candidate_lists, exact_links, forest, posting_batch, with_totals
+from faena.llm.linking import POSTING, candidate_edges, candidate_lists, exact_links, forest, marks_of, may_hold, posting_batch, with_totals
 from faena.llm.words import SPACED, hashed_runs, hashed_words, mix, slices, utf8
 from faena.session import materialize
 
@@ -230,8 +230,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Among different texts of that doc_id a hash of the text decides.  Blank
     texts, and rows that repeat both doc_id and text of one that stays, are kept.
+    Only rows that may have to go are joined with those that do; the others
+    stay where they are, so their texts are not shuffled.
     """
-    gone = (_with_first(docs, width, percent)
+    gone = materialize(_with_first(docs, width, percent)
             .where("n_shingles > 0 and not (doc_id <=> first.doc_id and text_hash = first.text_hash)")
             .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct())
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_hash"]), "left_anti")
+    marks = docs.sparkSession.sparkContext.broadcast(marks_of(gone.select(F.xxhash64("gone_id", "gone_hash").alias("name"))))
+    marked = F.arrow_udf(lambda names: pa.array(may_hold(marks.value, names.to_numpy())), "boolean")
+    may_go = marked(F.xxhash64("doc_id", F.xxhash64("text")))
+    kept = docs.where(may_go).join(
+        gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_hash")), "left_anti")
+    return docs.where(~may_go).union(kept)

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,19 @@ def test_near_duplicates_tell_rows_of_one_or_no_id_apart(spark):
     assert sum(r in kept for r in rows[6:8]) == sum(r in kept for r in rows[9:]) == 1 and len(kept) == 7
 
 
+def test_texts_without_near_duplicates_are_not_joined(docs):
+    plan = drop_near_duplicates(docs, 4, 85)._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    assert "Join" not in plan.children().apply(0).toString()
+
+
+def test_marks_grow_with_the_number_of_ids(spark):
+    marks = linking.marks_of(spark.range(300_000).selectExpr("xxhash64(id) as id"))
+    ids = np.array([r.h for r in spark.range(310_000).selectExpr("xxhash64(id) as h").toLocalIterator()])
+    held = linking.may_hold(marks, ids)
+    assert held[:300_000].all() and held[300_000:].mean() < 0.1
+
+
 def test_boundary_grows_with_the_cost_of_lists():
     import numpy as np
     even, skewed = np.full(1000, 5), np.full(1000, 5)
