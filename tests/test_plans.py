@@ -15,7 +15,7 @@ import re
 
 import pytest
 
-from faena.operators import costing, grid
+from faena.operators import allocation, costing, grid
 from faena.plans import cost_plan, history, sku_plan
 from faena.sources import PlanInputs, resolve_snapshot, snapshot_rows
 
@@ -140,3 +140,10 @@ def test_sku_validation_joins_fact_rows_only_by_broadcast(spark, tables):
     text = plan_text(lookups.validate_sku_rows(spark, tables))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
+def test_months_are_spread_after_the_volume_of_a_farm_is_joined(spark, tables):
+    inputs = PlanInputs(spark, tables)
+    work = costing.task_work(allocation.weekly_totals(inputs.weekly_volume), inputs.week_weights, costing.select_tasks(inputs.task_catalog))
+    joins = [line for line in work._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("farm_name#" in line and "month#" in line for line in joins)
