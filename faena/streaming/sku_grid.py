@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from faena.operators.cleaning import sku_types_clean
 from faena.operators.grid import complete_grid, kept_sku_rows, roster_farms, typed_units
 from faena.plans.outputs import read_partitions, write_partitions
+from faena.session import materialize
 from faena.sources import PlanInputs, schema_of
 from faena.streaming.state import merge_batch, read_state, stream_id
 
@@ -39,14 +40,11 @@ def sku_grid_batch(spark: SparkSession, tables_dir: str, out_dir: str, checkpoin
     grid_path = f"{out_dir}/grid"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        partial = typed_units(kept_sku_rows(batch, by=["snapshot_on"]),
-                              sku_types_clean(inputs.sku_catalog), by=["snapshot_on"]).persist()
-        try:
-            snapshots = merge_batch(spark, partial, state_path, TYPED_SCHEMA,
-                                    ["type", "farm_name", "week"], ["units"],
-                                    batch_id, stream_id(spark, checkpoint_dir))
-        finally:
-            partial.unpersist()
+        partial = materialize(typed_units(kept_sku_rows(batch, by=["snapshot_on"]),
+                                          sku_types_clean(inputs.sku_catalog), by=["snapshot_on"]))
+        snapshots = merge_batch(spark, partial, state_path, TYPED_SCHEMA,
+                                ["type", "farm_name", "week"], ["units"],
+                                batch_id, stream_id(spark, checkpoint_dir))
         if not snapshots:
             return
         typed = read_state(spark, state_path, TYPED_SCHEMA, snapshots)

@@ -142,6 +142,12 @@ def test_sku_validation_joins_fact_rows_only_by_broadcast(spark, tables):
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
 
 
+def test_typed_names_and_labels_are_read_once_and_not_per_row(spark, tables):
+    plan = grid.kept_sku_rows(PlanInputs(spark, tables).sku_weekly, ["snapshot_on"])._jdf.queryExecution().optimizedPlan().toString()
+    reading = [line for line in plan.splitlines() if "regexp_replace" in line]
+    assert reading and not any("sku#" in line for line in reading)
+
+
 def test_months_are_spread_after_the_volume_of_a_farm_is_joined(spark, tables):
     inputs = PlanInputs(spark, tables)
     work = costing.task_work(allocation.weekly_totals(inputs.weekly_volume), inputs.week_weights, costing.select_tasks(inputs.task_catalog))
